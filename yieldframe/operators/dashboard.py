@@ -114,12 +114,9 @@ def top_producers(annual: DataFrame, sel: Selection, k: int = TOP_K) -> DataFram
     return _ranked(pairs, order, k).select("rank", "State", "commodity", "total_production")
 
 
-# The detail table's order: State ascending, Year descending, commodity ascending.
-DETAIL_ORDER: tuple[Column, ...] = (
-    F.asc_nulls_last("State"),
-    F.desc_nulls_last("Year"),
-    F.asc_nulls_last("commodity"),
-)
+def detail_order() -> list[Column]:
+    """The detail table's order: State ascending, Year descending, commodity ascending."""
+    return [F.asc_nulls_last("State"), F.desc_nulls_last("Year"), F.asc_nulls_last("commodity")]
 
 
 def detail_rows(annual: DataFrame, sel: Selection) -> DataFrame:
@@ -134,7 +131,7 @@ def detail_rows(annual: DataFrame, sel: Selection) -> DataFrame:
 
 def detail(annual: DataFrame, sel: Selection) -> DataFrame:
     """The detail table: selected rows sorted by State, Year descending, commodity."""
-    return detail_rows(annual, sel).orderBy(*DETAIL_ORDER)
+    return detail_rows(annual, sel).orderBy(*detail_order())
 
 
 def with_display_total(rows: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ per state) stay small whatever the size of the production data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ANNUAL_COLUMNS, COMMODITIES
 
 _SERIES = ("State", "commodity")
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def dated(annual: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def year_over_year(annual: DataFrame) -> DataFrame:
 def national_share(annual: DataFrame) -> DataFrame:
     """Each state's share of the national total of a commodity in a year."""
     w = Window.partitionBy("commodity", "Year")
-    national = F.coalesce(F.sum("total_production").over(w), _ZERO)
+    national = F.coalesce(F.sum("total_production").over(w), _zero())
     out = dated(annual).withColumn("national_total", national)
     share = F.when(F.col("national_total") != 0, F.col("total_production") / F.col("national_total"))
     return out.withColumn("share", share.cast("double")).select(*ANNUAL_COLUMNS, "national_total", "share")
@@ -78,7 +79,7 @@ def moving_average(annual: DataFrame, years: int = 3) -> DataFrame:
 
 def cumulative(annual: DataFrame) -> DataFrame:
     """Running total of each series up to and including each year, NULL as 0."""
-    running = F.sum(F.coalesce(F.col("total_production"), _ZERO)).over(_by_year(None, 0))
+    running = F.sum(F.coalesce(F.col("total_production"), _zero())).over(_by_year(None, 0))
     return dated(annual).withColumn("cumulative_total", running).select(*ANNUAL_COLUMNS, "cumulative_total")
 
 
@@ -126,7 +127,7 @@ def summary(annual: DataFrame) -> DataFrame:
         F.min("Year").alias("first_year"),
         F.max("Year").alias("last_year"),
         F.count("total_production").cast("int").alias("years_reported"),
-        F.sum(F.coalesce(F.col("total_production"), _ZERO)).alias("total_all_years"),
+        F.sum(F.coalesce(F.col("total_production"), _zero())).alias("total_all_years"),
     )
 
 

@@ -227,7 +227,7 @@ def detail(spark: SparkSession, folder: str) -> DataFrame:
 def detail_page(spark: SparkSession, folder: str) -> DataFrame:
     """The second page of ten rows of the default detail table."""
     rows = dash.detail_rows(annual_table(spark, folder), DEFAULT_SELECTION)
-    return dash.page(rows, dash.DETAIL_ORDER, number=2)
+    return dash.page(rows, dash.detail_order(), number=2)
 
 
 def detail_filter_sort(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,7 +456,7 @@ def export_detail_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the detail rows of a selection as one CSV file; read it back."""
     rows = dash.detail_rows(annual_table(spark, folder), EXPORT_SELECTION)
     out = scratch_dir(spark, "export")
-    csv_io.export_sorted_csv(rows, out, dash.DETAIL_ORDER)
+    csv_io.export_sorted_csv(rows, out, dash.detail_order())
     return csv_io.read_export_csv(spark, out)
 
 

@@ -62,7 +62,7 @@ class DashboardStart:
                 F.lit("top_producers").alias("view"), F.col("rank").alias("position"), "State",
                 null_i.alias("Year"), "commodity", "total_production",
             ),
-            numbered(self.detail, "detail", list(dash.DETAIL_ORDER), {
+            numbered(self.detail, "detail", dash.detail_order(), {
                 "State": F.col("State"), "Year": F.col("Year"),
                 "commodity": F.col("commodity"), "total_production": F.col("total_production"),
             }),
