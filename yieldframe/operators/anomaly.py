@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .series import national_share, year_over_year
 
 FEATURES = ("log_total", "log_change", "share")
@@ -41,7 +42,8 @@ def anomaly_features(annual: DataFrame) -> DataFrame:
 
 def learned_anomaly_scores(annual: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
     """Score every row by its distance to its learned cluster centre."""
-    features = anomaly_features(annual)
+    # Training passes over the features many times; compute them once.
+    features = materialize(anomaly_features(annual))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),

@@ -128,6 +128,21 @@ def current_lines(production: DataFrame) -> DataFrame:
     return current.select(*production.columns, "versions")
 
 
+def latest_lines(production: DataFrame) -> DataFrame:
+    """The latest version of every reported line, once, without counting versions.
+
+    One aggregation combined map-side: rows sharing commodity, record_id and
+    the latest loaded_at are copies, so any of them is the latest version.
+    """
+    rest = [c for c in production.columns if c not in ("commodity", "record_id")]
+    latest = (
+        production.groupBy("commodity", "record_id")
+        .agg(F.max_by(F.struct(*rest), "loaded_at").alias("_row"))
+        .select("commodity", "record_id", "_row.*")
+    )
+    return latest.select(*production.columns)
+
+
 def new_versions(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Versions in ``lines`` that ``stored`` does not hold yet.
 

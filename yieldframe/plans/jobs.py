@@ -21,6 +21,7 @@ from ..operators.production import (
     clean_values,
     current_lines,
     ingest,
+    latest_lines,
     marker_amounts,
     union_lines,
     validate_lines,
@@ -38,6 +39,10 @@ from ..sources.tables import (
     states_path,
 )
 
+# Jobs that process the data as a sequence of loads cut it every LOAD_YEARS
+# calendar years of loaded_at.
+LOAD_YEARS = 20
+
 # The dashboard's default view: Yogurt and Honey from 2000 to 2023.
 DEFAULT_SELECTION = dash.Selection(year_from=2000, year_to=2023)
 
@@ -476,7 +481,7 @@ def current_reports(spark: SparkSession, folder: str) -> DataFrame:
     production = production_table(spark, folder)
     table = stores.CurrentTable(spark, scratch_dir(spark, "current"))
     previous = None
-    for cutoff in stores.load_cutoffs(production):
+    for cutoff in stores.load_cutoffs(production, LOAD_YEARS):
         window = F.col("loaded_at") <= F.lit(cutoff)
         if previous is not None:
             window = window & (F.col("loaded_at") > F.lit(previous))
@@ -487,8 +492,7 @@ def current_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidate_current(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidate the latest version of every line, sorted."""
-    current = current_lines(production_table(spark, folder)).drop("versions")
-    return consolidate(current, states_table(spark, folder))
+    return consolidate(latest_lines(production_table(spark, folder)), states_table(spark, folder))
 
 
 def consolidate_annual_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,7 +500,7 @@ def consolidate_annual_incremental(spark: SparkSession, folder: str) -> DataFram
     production = production_table(spark, folder)
     states = states_table(spark, folder)
     root = scratch_dir(spark, "incremental")
-    cutoffs = stores.load_cutoffs(production)
+    cutoffs = stores.load_cutoffs(production, LOAD_YEARS)
     half = len(cutoffs) // 2
     first = stores.IncrementalAnnual(spark, root, states)
     for cutoff in cutoffs[:half]:

@@ -85,7 +85,10 @@ class IncrementalAnnual:
         return self.store.last_commit()[1]
 
     def table(self) -> DataFrame:
-        version, _ = self.store.last_commit()
+        """The stored table as of the last commit."""
+        return self._table_at(self.store.last_commit()[0])
+
+    def _table_at(self, version: int) -> DataFrame:
         if version == 0:
             return self.store.spark.createDataFrame([], ", ".join(
                 ["State STRING", "Year INT", "commodity STRING", "total_production BIGINT"]
@@ -105,7 +108,7 @@ class IncrementalAnnual:
         if mark is not None:
             window = window & (F.col("loaded_at") > F.lit(mark))
         delta = annual_totals(production.where(window), self.states, self.monthly)
-        merged = delta if version == 0 else merge_annual(self.table(), delta)
+        merged = delta if version == 0 else merge_annual(self._table_at(version), delta)
         self.store.commit(merged, version + 1, until)
         return True
 
@@ -134,11 +137,9 @@ class CurrentTable:
         return segments.where(F.col("version") <= version).select(*PRODUCTION_SCHEMA.fieldNames())
 
     def upsert(self, production: DataFrame) -> None:
-        version, mark = self.store.last_commit()
+        version, _ = self.store.last_commit()
         added = new_versions(self.versions(), production.select(*PRODUCTION_SCHEMA.fieldNames()))
-        newest = production.agg(F.max("loaded_at")).first()[0]
-        high = max([t for t in (mark, newest) if t is not None], default=None)
-        self.store.commit(added, version + 1, high)
+        self.store.commit(added, version + 1, None)
 
     def current(self) -> DataFrame:
         return current_lines(self.versions())
