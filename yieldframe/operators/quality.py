@@ -209,3 +209,23 @@ def reporting_coverage(production: DataFrame, states: DataFrame) -> DataFrame:
 def monthly_deadline(year, period, days: int):
     """End of the month plus ``days`` days, as a timestamp without time zone."""
     return month_end(year, period) + F.make_interval(days=F.lit(days))
+
+
+def revision_effect(all_lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """Consolidated totals that change when only the latest version of each line counts.
+
+    ``all_lines`` and ``latest`` are consolidated tables (every line, and the
+    latest version of each line once). Both are bounded by states x years x
+    commodities; they are matched on the key, NULL Year equal to NULL Year.
+    """
+    a = all_lines.alias("a")
+    b = latest.alias("b")
+    key = ("State", "Year", "commodity")
+    joined = a.join(b, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key], "full_outer")
+    out = joined.select(
+        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in key],
+        F.col("a.total_production").alias("total_all_lines"),
+        F.col("b.total_production").alias("total_latest"),
+    )
+    changed = ~F.col("total_all_lines").eqNullSafe(F.col("total_latest"))
+    return out.where(changed).withColumn("difference", F.col("total_all_lines") - F.col("total_latest"))

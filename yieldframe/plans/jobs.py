@@ -522,3 +522,17 @@ def examine_script(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_startup(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's start-up: filter choices, bounds and its three initial views."""
     return startup.start(annual_table(spark, folder)).as_table()
+
+
+# Further views of the same data.
+
+def revision_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated totals that change when revisions replace earlier versions."""
+    production = production_table(spark, folder)
+    states = states_table(spark, folder)
+    return quality.revision_effect(annual_totals(production, states), annual_totals(latest_lines(production), states))
+
+
+def request_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard requests and downloads per day and hour."""
+    return requests_ops.load_profile(requests_table(spark, folder))
