@@ -251,3 +251,13 @@ def test_consolidation_plan_broadcasts_the_lookup_and_runs_no_python(spark):
 def test_pages_start_at_one(spark, bad):
     with pytest.raises(ValueError):
         dash.page(_annual(spark, []), [], bad)
+
+
+def test_views_can_be_named_queried_and_dropped(spark):
+    from yieldframe.sources.tables import drop_views, register_views
+
+    annual = _annual(spark, [("A", 2020, "Milk", 3), ("B", 2020, "Milk", 4)])
+    names = register_views(spark, {"annual_view": annual})
+    assert spark.sql("SELECT SUM(total_production) AS t FROM annual_view").first().t == 7
+    drop_views(spark, names)
+    assert not spark.catalog.tableExists("annual_view")

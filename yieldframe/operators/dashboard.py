@@ -19,10 +19,9 @@ from ..functions.values import display_total
 from ..schemas import ANNUAL_COLUMNS, ANNUAL_KEY
 
 # The commodities and number of states the dashboard falls back to when its
-# lists are empty, and its initial selection.
+# lists are empty.
 DEFAULT_COMMODITIES: tuple[str, ...] = ("Yogurt", "Honey")
 DEFAULT_STATE_COUNT = 3
-INITIAL_STATES: tuple[str, ...] = ("CALIFORNIA", "WISCONSIN", "NEW YORK")
 PAGE_SIZE = 10
 TOP_K = 10
 
@@ -166,11 +165,6 @@ def page(rows: DataFrame, order: Sequence[Column], number: int, size: int = PAGE
     return numbered.select("row_number", *rows.columns)
 
 
-# Column filter operators of the grid, applied by filter_rows.
-TEXT_OPERATORS = ("contains", "not_contains", "equals", "not_equal", "starts_with", "ends_with", "blank", "not_blank")
-NUMBER_OPERATORS = ("equals", "not_equal", "greater", "greater_or_equal", "less", "less_or_equal", "between", "blank", "not_blank")
-
-
 def _condition(column: str, op: str, value, value_to, text: bool) -> Column:
     c = F.col(column)
     if op == "blank":

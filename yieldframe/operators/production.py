@@ -62,10 +62,6 @@ def marker_amounts(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reasons a raw line is quarantined, in the order the rules are checked.
-VALIDATION_RULES: tuple[str, ...] = ("year", "period", "state", "geo", "value")
-
-
 def validate_lines(raw: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into valid lines and quarantined lines with a reason.
 

@@ -19,7 +19,6 @@ from ..operators import requests as requests_ops
 from ..operators.consolidate import annual_totals, consolidate
 from ..operators.production import (
     clean_values,
-    current_lines,
     ingest,
     latest_lines,
     marker_amounts,

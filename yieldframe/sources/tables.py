@@ -52,3 +52,16 @@ def states_path(folder: str) -> str:
 
 def requests_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/{REQUESTS_TABLE}.parquet"
+
+
+def register_views(spark: SparkSession, frames: Mapping[str, DataFrame]) -> list[str]:
+    """Name intermediate results as temporary views, for users who query with SQL."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return list(frames)
+
+
+def drop_views(spark: SparkSession, names: list[str]) -> None:
+    """Drop temporary views by name; a missing view is not an error."""
+    for name in names:
+        spark.catalog.dropTempView(name)
