@@ -261,3 +261,16 @@ def test_views_can_be_named_queried_and_dropped(spark):
     assert spark.sql("SELECT SUM(total_production) AS t FROM annual_view").first().t == 7
     drop_views(spark, names)
     assert not spark.catalog.tableExists("annual_view")
+
+
+def test_median_of_a_hot_group_spread_over_many_tasks(spark):
+    import random
+
+    rng = random.Random(7)
+    hot = [rng.randint(-50, 5000) for _ in range(3001)]
+    cold = {s: [rng.randint(0, 100) for _ in range(rng.randint(1, 6))] for s in range(2, 12)}
+    rows = [("Milk", 1, v) for v in hot] + [("Milk", s, v) for s, vs in cold.items() for v in vs]
+    lines = spark.createDataFrame(rows, "commodity string, State_ANSI int, Value bigint").repartition(16)
+    got = {r.State_ANSI: r.median_amount for r in quality.group_medians(lines, ["commodity", "State_ANSI"], "Value").collect()}
+    expected = {1: float(statistics.median(hot)), **{s: float(statistics.median(v)) for s, v in cold.items()}}
+    assert got == expected

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import is_month, month_end, year_start
 from ..schemas import ANNUAL_PERIOD, MONTHLY_COMMODITIES, MONTHS
+from ..session import materialize
 from .lookups import known_state_lines, lookup_side, summary_side, with_state_names
 
 
@@ -84,17 +85,29 @@ def group_medians(lines: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact median of ``value`` per group, the mean of the two middle values
     for an even count.
 
-    Lines are first reduced to counts per distinct value (combined map-side, so
-    a hot group shrinks to its distinct values). A running count over the
-    sorted distinct values then finds the one or two middle positions.
+    Lines are first reduced to counts per distinct value (combined map-side).
+    The counts are range-partitioned on (group, value), so one group with very
+    many distinct values is spread over many tasks, and checkpointed so the
+    partition of every row stays fixed. Each partition's count per group gives
+    the offset where it starts within its group; a running count inside a
+    partition then places every value, and the one or two middle positions are
+    picked. No task holds more than one partition's rows.
     """
     counts = lines.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w_all = Window.partitionBy(*keys)
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumns({
-        "_total": F.sum("_n").over(w_all),
-        "_upto": F.sum("_n").over(w_run),
-    })
+    placed = materialize(
+        counts.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id())
+    )
+    per_part = placed.groupBy(*keys, "_part").agg(F.sum("_n").alias("_part_n"))
+    w_before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        *keys, "_part",
+        F.coalesce(F.sum("_part_n").over(w_before), F.lit(0)).alias("_offset"),
+        F.sum("_part_n").over(Window.partitionBy(*keys)).alias("_total"),
+    )
+    w_run = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(summary_side(offsets), [*keys, "_part"]).withColumn(
+        "_upto", F.col("_offset") + F.sum("_n").over(w_run)
+    )
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.floor(F.col("_total") / 2) + 1
 
