@@ -53,8 +53,14 @@ class _Committed:
     def snapshot(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self._snapshot_path(version))
 
-    def commit(self, frame: DataFrame, version: int, high_water: dt.datetime | None) -> None:
-        frame.write.mode("overwrite").parquet(self._snapshot_path(version))
+    def commit(
+        self,
+        frame: DataFrame,
+        version: int,
+        high_water: dt.datetime | None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self._snapshot_path(version))
         record = self.spark.createDataFrame([(version, high_water)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").parquet(self._commit_path(version))
 
@@ -113,6 +119,10 @@ class IncrementalAnnual:
         return True
 
 
+def _decade(column: str):
+    return (F.floor(F.year(column) / 10) * 10).cast("int")
+
+
 class CurrentTable:
     """The latest version of every reported line, kept as a store of versions.
 
@@ -120,26 +130,41 @@ class CurrentTable:
     segment, only the versions (commodity, record_id, loaded_at) the store does
     not hold yet. Loads can therefore be applied in any order and any number of
     times with the same result; :meth:`current` picks each record's latest
-    version and counts its versions. Segments left by an interrupted upsert
-    carry no commit record and are ignored.
+    version and counts its versions. Segments are partitioned by the decade of
+    loaded_at, so checking a load against the store reads only the decades the
+    load touches. Segments left by an interrupted upsert carry no commit record
+    and are ignored.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = _Committed(spark, root)
 
+    def _segments(self, version: int) -> DataFrame:
+        schema = T.StructType([
+            *PRODUCTION_SCHEMA.fields,
+            T.StructField("load_decade", T.IntegerType()),
+            T.StructField("version", T.LongType()),
+        ])
+        segments = self.store.spark.read.schema(schema).parquet(f"{self.store.root}/data")
+        return segments.where(F.col("version") <= version)
+
     def versions(self) -> DataFrame:
         version, _ = self.store.last_commit()
-        spark = self.store.spark
         if version == 0:
-            return spark.createDataFrame([], PRODUCTION_SCHEMA)
-        schema = T.StructType([*PRODUCTION_SCHEMA.fields, T.StructField("version", T.LongType())])
-        segments = spark.read.schema(schema).parquet(f"{self.store.root}/data")
-        return segments.where(F.col("version") <= version).select(*PRODUCTION_SCHEMA.fieldNames())
+            return self.store.spark.createDataFrame([], PRODUCTION_SCHEMA)
+        return self._segments(version).select(*PRODUCTION_SCHEMA.fieldNames())
 
     def upsert(self, production: DataFrame) -> None:
         version, _ = self.store.last_commit()
-        added = new_versions(self.versions(), production.select(*PRODUCTION_SCHEMA.fieldNames()))
-        self.store.commit(added, version + 1, None)
+        batch = production.select(*PRODUCTION_SCHEMA.fieldNames())
+        if version == 0:
+            stored = self.store.spark.createDataFrame([], PRODUCTION_SCHEMA)
+        else:
+            # The decades a load covers: a handful of values.
+            decades = [r[0] for r in batch.select(_decade("loaded_at")).distinct().collect()]
+            stored = self._segments(version).where(F.col("load_decade").isin(decades))
+        added = new_versions(stored, batch).withColumn("load_decade", _decade("loaded_at"))
+        self.store.commit(added, version + 1, None, partition_by=("load_decade",))
 
     def current(self) -> DataFrame:
         return current_lines(self.versions())
