@@ -86,3 +86,12 @@ def month_end(year: Column | str, period: Column | str) -> Column:
 def display_total(total: Column | str) -> Column:
     """A whole number written with a comma between groups of three digits."""
     return F.format_number(_col(total), 0)
+
+
+def ntz_literal(moment) -> Column:
+    """A timestamp-without-time-zone literal for a naive datetime, exact to the microsecond.
+
+    Built from text so that neither the Python process's nor the session's
+    time zone shifts it.
+    """
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

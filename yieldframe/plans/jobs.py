@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.values import MARKERS_ZERO
+from ..functions.values import MARKERS_ZERO, ntz_literal
 from ..operators import anomaly, quality, reports, series, stats
 from ..operators import dashboard as dash
 from ..operators import requests as requests_ops
@@ -481,9 +481,9 @@ def current_reports(spark: SparkSession, folder: str) -> DataFrame:
     table = stores.CurrentTable(spark, scratch_dir(spark, "current"))
     previous = None
     for cutoff in stores.load_cutoffs(production, LOAD_YEARS):
-        window = F.col("loaded_at") <= F.lit(cutoff)
+        window = F.col("loaded_at") <= ntz_literal(cutoff)
         if previous is not None:
-            window = window & (F.col("loaded_at") > F.lit(previous))
+            window = window & (F.col("loaded_at") > ntz_literal(previous))
         table.upsert(production.where(window))
         previous = cutoff
     return table.current()

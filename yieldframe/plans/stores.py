@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.values import ntz_literal
 from ..operators.consolidate import annual_totals, merge_annual
 from ..operators.production import current_lines, new_versions
 from ..schemas import ANNUAL_COLUMNS, MONTHLY_COMMODITIES, PRODUCTION_SCHEMA
@@ -110,9 +111,9 @@ class IncrementalAnnual:
         version, mark = self.store.last_commit()
         if mark is not None and until <= mark:
             return False
-        window = F.col("loaded_at") <= F.lit(until)
+        window = F.col("loaded_at") <= ntz_literal(until)
         if mark is not None:
-            window = window & (F.col("loaded_at") > F.lit(mark))
+            window = window & (F.col("loaded_at") > ntz_literal(mark))
         delta = annual_totals(production.where(window), self.states, self.monthly)
         merged = delta if version == 0 else merge_annual(self._table_at(version), delta)
         self.store.commit(merged, version + 1, until)
