@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import display_total
+from ..session import materialize
 from ..schemas import ANNUAL_COLUMNS, ANNUAL_KEY
 
 # The commodities and number of states the dashboard falls back to when its
@@ -61,6 +62,11 @@ def _states_filter(annual: DataFrame, rows: DataFrame, sel: Selection) -> DataFr
     return rows.join(F.broadcast(default_states(annual)), "State", "left_semi")
 
 
+def _once(annual: DataFrame, sel: Selection) -> DataFrame:
+    """The table computed once when a view reads it twice (default states)."""
+    return annual if sel.states else materialize(annual)
+
+
 def _in_years(sel: Selection) -> Column:
     return F.col("Year").between(sel.year_from, sel.year_to)
 
@@ -101,6 +107,7 @@ def top_producers(annual: DataFrame, sel: Selection, k: int = TOP_K) -> DataFram
     Ties go to the smaller State, then commodity. The state selection is
     ignored; a state can appear once per commodity.
     """
+    annual = materialize(annual)
     year = effective_year(annual, sel)
     rows = annual.where(F.col("commodity").isin(*sel.resolved_commodities()))
     # ``year`` is a global aggregate: exactly one row or none.
@@ -120,6 +127,7 @@ def detail_order() -> list[Column]:
 
 def detail_rows(annual: DataFrame, sel: Selection) -> DataFrame:
     """Rows for the selected states, years and commodities with a total, unordered."""
+    annual = _once(annual, sel)
     rows = annual.where(
         _in_years(sel)
         & F.col("commodity").isin(*sel.resolved_commodities())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ANNUAL_COLUMNS, COMMODITIES
+from ..session import materialize
 
 _SERIES = ("State", "commodity")
 def _zero() -> Column:
@@ -136,8 +137,9 @@ def year_gaps(annual: DataFrame) -> DataFrame:
 
     Candidate years come from ``sequence`` between the series' first and last
     year (at most the calendar span); present years are removed by an anti join.
+    The table is read twice, so it is computed once first.
     """
-    rows = dated(annual)
+    rows = materialize(dated(annual))
     spans = rows.groupBy(*_SERIES).agg(F.min("Year").alias("_first"), F.max("Year").alias("_last"))
     candidates = spans.where(F.col("_last") - F.col("_first") > 1).select(
         *_SERIES, F.explode(F.sequence(F.col("_first") + 1, F.col("_last") - 1)).alias("Year")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import dashboard as dash
+from ..session import materialize
 
 INITIAL_FIRST_YEAR = 2000
 
@@ -74,7 +75,11 @@ class DashboardStart:
 
 
 def start(annual: DataFrame, first_year: int = INITIAL_FIRST_YEAR) -> DashboardStart:
-    """Compute the start-up views; the slider's last year is read once from the data."""
+    """Compute the start-up views; the slider's last year is read once from the data.
+
+    Every view reads the consolidated table, so it is computed once first.
+    """
+    annual = materialize(annual)
     bounds = dash.year_bounds(annual)
     last = bounds.first()["max_year"]
     selection = dash.Selection(year_from=first_year, year_to=last if last is not None else first_year)
