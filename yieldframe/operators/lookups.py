@@ -8,6 +8,8 @@ lineage.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,19 @@ LOOKUP_MAX_ROWS = 100_000
 SUMMARY_MAX_ROWS = 2_000_000
 
 
+# Size checks already made, per DataFrame object and bound.
+_CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs once per DataFrame and bound, however often the frame is joined.
+    """
+    known = _CHECKED.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if known[max_rows] else df
 
 
 def lookup_side(states: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
