@@ -274,3 +274,22 @@ def test_median_of_a_hot_group_spread_over_many_tasks(spark):
     got = {r.State_ANSI: r.median_amount for r in quality.group_medians(lines, ["commodity", "State_ANSI"], "Value").collect()}
     expected = {1: float(statistics.median(hot)), **{s: float(statistics.median(v)) for s, v in cold.items()}}
     assert got == expected
+
+
+def test_one_csv_file_per_key_with_a_header_even_when_empty(spark, scratch):
+    import glob
+
+    path = f"{scratch}/per-key"
+    rows = spark.createDataFrame(
+        [(1, "B", 2020, "Milk", 5), (1, "A", 2021, "Milk", 6), (1, "A", 2022, "Honey", 7), (2, 'X, "Y"', 2020, "Milk", 1)],
+        "request_id long, State string, Year int, commodity string, total_production long",
+    )
+    keys = spark.createDataFrame([(1,), (2,), (3,)], "request_id long")
+    csv_io.write_csv_per_key(rows, keys, "request_id", (("State", False), ("Year", True), ("commodity", False)), path)
+    files = {k: glob.glob(f"{path}/request_id={k}/part-*") for k in (1, 2, 3)}
+    assert all(len(f) == 1 for f in files.values())
+    text = {k: open(f[0]).read() for k, f in files.items()}
+    assert text[1] == "State,Year,commodity,total_production\nA,2022,Honey,7\nA,2021,Milk,6\nB,2020,Milk,5\n"
+    assert text[3] == "State,Year,commodity,total_production\n"
+    back = csv_io.read_csv_per_key(spark, path, "request_id").where("request_id = 2").first()
+    assert back.State == 'X, "Y"'
