@@ -224,21 +224,29 @@ def monthly_deadline(year, period, days: int):
     return month_end(year, period) + F.make_interval(days=F.lit(days))
 
 
-def revision_effect(all_lines: DataFrame, latest: DataFrame) -> DataFrame:
-    """Consolidated totals that change when only the latest version of each line counts.
+def total_changes(all_lines: DataFrame, subset: DataFrame, subset_name: str) -> DataFrame:
+    """Consolidated totals that differ between all lines and a subset of them.
 
-    ``all_lines`` and ``latest`` are consolidated tables (every line, and the
-    latest version of each line once). Both are bounded by states x years x
+    Both inputs are consolidated tables, bounded by states x years x
     commodities; they are matched on the key, NULL Year equal to NULL Year.
+    Output: the key, ``total_all_lines``, ``total_<subset_name>`` and their
+    difference, for every key whose total differs or that exists on one side only.
     """
-    a = all_lines.alias("a")
-    b = latest.alias("b")
+    a = all_lines.withColumn("_in", F.lit(True)).alias("a")
+    b = subset.withColumn("_in", F.lit(True)).alias("b")
     key = ("State", "Year", "commodity")
     joined = a.join(b, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key], "full_outer")
-    out = joined.select(
+    total_a, total_b = F.col("a.total_production"), F.col("b.total_production")
+    # A row that exists on one side only is a change, even with a NULL total.
+    changed = F.col("a._in").isNull() | F.col("b._in").isNull() | ~total_a.eqNullSafe(total_b)
+    return joined.where(changed).select(
         *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in key],
-        F.col("a.total_production").alias("total_all_lines"),
-        F.col("b.total_production").alias("total_latest"),
+        total_a.alias("total_all_lines"),
+        total_b.alias(f"total_{subset_name}"),
+        (total_a - total_b).alias("difference"),
     )
-    changed = ~F.col("total_all_lines").eqNullSafe(F.col("total_latest"))
-    return out.where(changed).withColumn("difference", F.col("total_all_lines") - F.col("total_latest"))
+
+
+def revision_effect(all_lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """Consolidated totals that change when only the latest version of each line counts."""
+    return total_changes(all_lines, latest, "latest")

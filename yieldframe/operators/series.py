@@ -197,3 +197,35 @@ def concentration(annual: DataFrame) -> DataFrame:
         "commodity", "Year", "states", "national_total",
         F.when(F.col("_zero") == 0, F.col("_hhi")).alias("hhi"),
     )
+
+
+def share_shift(
+    annual: DataFrame,
+    before: tuple[int, int] = (1990, 1999),
+    after: tuple[int, int] = (2010, 2019),
+) -> DataFrame:
+    """Change of each state's share of a commodity's national total between two periods.
+
+    A share is the state's sum of known totals over the period divided by the
+    sum of all states; a state without rows in a period has share 0 there; the
+    share is NULL when the nation produced nothing in the period. One row per
+    State and commodity with a known total in either period.
+    """
+    rows = dated(annual).where(F.col("total_production").isNotNull())
+    in_before = F.col("Year").between(*before)
+    in_after = F.col("Year").between(*after)
+    own = rows.where(in_before | in_after).groupBy(*_SERIES).agg(
+        F.coalesce(F.sum(F.when(in_before, F.col("total_production"))), _zero()).alias("_own_before"),
+        F.coalesce(F.sum(F.when(in_after, F.col("total_production"))), _zero()).alias("_own_after"),
+    )
+    w = Window.partitionBy("commodity")
+    with_nation = own.withColumns({
+        "_nation_before": F.sum("_own_before").over(w),
+        "_nation_after": F.sum("_own_after").over(w),
+    })
+
+    def share(part: str):
+        return F.when(F.col(f"_nation_{part}") != 0, F.col(f"_own_{part}") / F.col(f"_nation_{part}"))
+
+    out = with_nation.select(*_SERIES, share("before").alias("share_before"), share("after").alias("share_after"))
+    return out.withColumn("change", F.col("share_after") - F.col("share_before"))

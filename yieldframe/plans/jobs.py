@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.values import MARKERS_ZERO, ntz_literal
+from ..functions.values import MARKERS_ZERO, ntz_literal, year_start
 from ..operators import anomaly, quality, reports, series, stats
 from ..operators import dashboard as dash
 from ..operators import requests as requests_ops
@@ -532,6 +532,19 @@ def revision_effect(spark: SparkSession, folder: str) -> DataFrame:
     return quality.revision_effect(annual_totals(production, states), annual_totals(latest_lines(production), states))
 
 
+def late_line_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated totals that change when lines loaded after 1 January of Year + 2 are left out."""
+    production = production_table(spark, folder)
+    states = states_table(spark, folder)
+    on_time = production.where(F.col("Year").isNotNull() & (F.col("loaded_at") < year_start("Year", 2)))
+    return quality.total_changes(annual_totals(production, states), annual_totals(on_time, states), "on_time")
+
+
 def request_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard requests and downloads per day and hour."""
     return requests_ops.load_profile(requests_table(spark, folder))
+
+
+def share_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each state's national share of a commodity from the 1990s to the 2010s."""
+    return series.share_shift(annual_table(spark, folder))

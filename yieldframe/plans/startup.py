@@ -26,6 +26,7 @@ class DashboardStart:
     """Everything the dashboard shows before the first interaction."""
 
     selection: dash.Selection
+    ranked_year: int | None
     state_choices: DataFrame
     commodity_choices: DataFrame
     bounds: DataFrame
@@ -61,7 +62,7 @@ class DashboardStart:
             }),
             self.top_producers.select(
                 F.lit("top_producers").alias("view"), F.col("rank").alias("position"), "State",
-                null_i.alias("Year"), "commodity", "total_production",
+                F.lit(self.ranked_year).cast("int").alias("Year"), "commodity", "total_production",
             ),
             numbered(self.detail, "detail", dash.detail_order(), {
                 "State": F.col("State"), "Year": F.col("Year"),
@@ -75,7 +76,8 @@ class DashboardStart:
 
 
 def start(annual: DataFrame, first_year: int = INITIAL_FIRST_YEAR) -> DashboardStart:
-    """Compute the start-up views; the slider's last year is read once from the data.
+    """Compute the start-up views; the slider's last year and the ranked year are
+    read once from the data.
 
     Every view reads the consolidated table, so it is computed once first.
     """
@@ -83,8 +85,10 @@ def start(annual: DataFrame, first_year: int = INITIAL_FIRST_YEAR) -> DashboardS
     bounds = dash.year_bounds(annual)
     last = bounds.first()["max_year"]
     selection = dash.Selection(year_from=first_year, year_to=last if last is not None else first_year)
+    ranked = dash.effective_year(annual, selection).first()
     return DashboardStart(
         selection=selection,
+        ranked_year=ranked["Year"] if ranked else None,
         state_choices=dash.distinct_values(annual, "State"),
         commodity_choices=dash.distinct_values(annual, "commodity"),
         bounds=bounds,
