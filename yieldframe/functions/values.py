@@ -4,7 +4,7 @@ A reported Value is text such as ``1,234,000``, `` (D)`` (withheld) or
 `` (Z)`` (less than half a unit). Its amount is the text with commas and outer
 spaces removed, read as a 64-bit integer when what remains is an optional minus
 and digits and fits in 64 bits. Other non-blank text is a marker: it counts 0
-by default (the way the original SQL summed it) or NULL on request. A NULL,
+by default (a withheld amount adds nothing to sums) or NULL on request. A NULL,
 empty or all-space Value has no amount. All expressions are built-in Spark
 functions, so they run inside whole-stage code generation.
 """

@@ -1,8 +1,8 @@
 """The consolidated table: production per state name, year and commodity.
 
-The original builds it from five join-and-sum branches and a union; on the long
-production table it is one filter, one broadcast join with the lookup and one
-grouped sum, so a new commodity needs no new code. The grouped sum is combined
+On the long production table it is one filter, one broadcast join with the
+lookup and one grouped sum, rather than one join-and-sum per commodity table
+and a union, so a new commodity needs no new code. The grouped sum is combined
 map-side, so only one row per group and task is shuffled, however many lines a
 hot state has.
 """

@@ -180,11 +180,11 @@ def state_totals(
 ) -> DataFrame:
     """A commodity's total per state name for one period.
 
-    ``fill="none"``: only states with a line in the period (the original
-    query's left join is undone by its WHERE clause).
-    ``fill="never_reported"``: as the original computes it, states that never
-    reported the commodity get 0, states that reported in other periods only
-    are absent, and lines with a NULL Year also qualify.
+    ``fill="none"``: only states with a line in the period.
+    ``fill="never_reported"``: the classic left join from the lookup filtered
+    on the period or a missing year: states that never reported the commodity
+    get 0, states that reported in other periods only are absent, and lines
+    with a NULL Year also qualify.
     ``fill="all"``: every state, 0 where nothing was reported.
     """
     alias = f"{commodity.lower()}_production"
