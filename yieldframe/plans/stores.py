@@ -26,11 +26,16 @@ _COMMIT_SCHEMA = "version BIGINT, high_water TIMESTAMP_NTZ"
 
 
 class _Committed:
-    """Versioned snapshots with commit records under one root folder."""
+    """Versioned snapshots with commit records under one root folder.
+
+    One writer works on a root at a time; it reads the last commit from storage
+    once and then keeps it, so a restart (a new writer) resumes from storage.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last: tuple[int, dt.datetime | None] | None = None
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.root}/data/version={version}"
@@ -40,6 +45,11 @@ class _Committed:
 
     def last_commit(self) -> tuple[int, dt.datetime | None]:
         """The last committed version and its high-water mark; (0, None) when empty."""
+        if self._last is None:
+            self._last = self._read_last_commit()
+        return self._last
+
+    def _read_last_commit(self) -> tuple[int, dt.datetime | None]:
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/commits")
             row = commits.agg(F.max_by(F.struct("version", "high_water"), "version").alias("c")).first()
@@ -64,6 +74,7 @@ class _Committed:
         frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self._snapshot_path(version))
         record = self.spark.createDataFrame([(version, high_water)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").parquet(self._commit_path(version))
+        self._last = (version, high_water)
 
 
 class IncrementalAnnual:
