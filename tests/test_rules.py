@@ -293,3 +293,14 @@ def test_one_csv_file_per_key_with_a_header_even_when_empty(spark, scratch):
     assert text[3] == "State,Year,commodity,total_production\n"
     back = csv_io.read_csv_per_key(spark, path, "request_id").where("request_id = 2").first()
     assert back.State == 'X, "Y"'
+
+
+def test_sorting_breaks_ties_by_the_unique_key(spark):
+    annual = _annual(spark, [("B", 2020, "Milk", 5), ("A", 2021, "Milk", 5), ("A", 2020, "Milk", 5), ("C", 2020, "Milk", 9)])
+    rows = dash.sort_rows(annual, [F.desc("total_production")]).collect()
+    assert [(r.State, r.Year) for r in rows] == [("C", 2020), ("A", 2020), ("A", 2021), ("B", 2020)]
+
+
+def test_year_bounds_of_an_empty_table_are_null(spark):
+    assert tuple(dash.year_bounds(_annual(spark, [])).first()) == (None, None)
+    assert dash.effective_year(_annual(spark, []), dash.Selection(2000, 2023)).collect() == []
