@@ -36,6 +36,7 @@ from ..sources.tables import (
     read_states,
     requests_path,
     states_path,
+    write_production,
 )
 
 # Jobs that process the data as a sequence of loads cut it every LOAD_YEARS
@@ -470,7 +471,7 @@ def validate_production(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid lines to a production table and failing lines to a quarantine."""
     valid, quarantined = validate_lines(raw_lines(spark, folder), states_table(spark, folder))
     out = scratch_dir(spark, "validated")
-    clean_values(valid).write.parquet(f"{out}/production")
+    write_production(clean_values(valid), f"{out}/production")
     quarantined.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 

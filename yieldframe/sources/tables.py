@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import (
     COMMODITY_TABLES,
+    PRODUCTION_SCHEMA,
     REQUESTS_SCHEMA,
     REQUESTS_TABLE,
     STATE_LOOKUP_TABLE,
@@ -65,3 +66,16 @@ def drop_views(spark: SparkSession, names: list[str]) -> None:
     """Drop temporary views by name; a missing view is not an error."""
     for name in names:
         spark.catalog.dropTempView(name)
+
+
+def write_production(production: DataFrame, path: str) -> None:
+    """Store the cleaned production table as Parquet, one folder per commodity.
+
+    Queries that filter on the commodity then read only that folder.
+    """
+    production.write.partitionBy("commodity").parquet(path)
+
+
+def read_production(spark: SparkSession, path: str) -> DataFrame:
+    """A production table stored by :func:`write_production` or the streaming sink."""
+    return spark.read.schema(PRODUCTION_SCHEMA).parquet(path).select(*PRODUCTION_SCHEMA.fieldNames())

@@ -68,10 +68,12 @@ def start_ingest(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append the streamed lines to a Parquet production table."""
+    """Append the streamed lines to a Parquet production table, one folder per
+    commodity; read it with :func:`yieldframe.sources.tables.read_production`."""
     writer = (
         lines.writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy("commodity")
         .option("checkpointLocation", checkpoint)
         .option("path", sink)
     )
