@@ -229,3 +229,19 @@ def share_shift(
 
     out = with_nation.select(*_SERIES, share("before").alias("share_before"), share("after").alias("share_after"))
     return out.withColumn("change", F.col("share_after") - F.col("share_before"))
+
+
+def share_by_decade(annual: DataFrame) -> DataFrame:
+    """Each state's share of a commodity's national total in every decade.
+
+    decade is the first year of the decade; total sums the state's known
+    totals in it, national_total those of all states; share is NULL when the
+    nation produced nothing in the decade.
+    """
+    rows = dated(annual).where(F.col("total_production").isNotNull())
+    decade = (F.floor(F.col("Year") / 10) * 10).cast("int")
+    sums = rows.groupBy("State", "commodity", decade.alias("decade")).agg(F.sum("total_production").alias("total"))
+    national = F.sum("total").over(Window.partitionBy("commodity", "decade"))
+    out = sums.withColumn("national_total", national)
+    share = F.when(F.col("national_total") != 0, F.col("total") / F.col("national_total"))
+    return out.withColumn("share", share.cast("double"))

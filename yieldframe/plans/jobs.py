@@ -549,3 +549,8 @@ def request_load_profile(spark: SparkSession, folder: str) -> DataFrame:
 def share_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each state's national share of a commodity from the 1990s to the 2010s."""
     return series.share_shift(annual_table(spark, folder))
+
+
+def state_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's share of every commodity's national total per decade."""
+    return series.share_by_decade(annual_table(spark, folder))
