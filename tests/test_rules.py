@@ -304,3 +304,19 @@ def test_sorting_breaks_ties_by_the_unique_key(spark):
 def test_year_bounds_of_an_empty_table_are_null(spark):
     assert tuple(dash.year_bounds(_annual(spark, [])).first()) == (None, None)
     assert dash.effective_year(_annual(spark, []), dash.Selection(2000, 2023)).collect() == []
+
+
+def test_the_runner_writes_a_job_result(spark, scratch):
+    import os
+
+    from yieldframe.plans import jobs
+    from yieldframe.plans.run import job_names, run
+
+    from .conftest import data_root
+
+    assert "consolidate_annual" in job_names()
+    folder = os.path.join(data_root(), "sf0.001")
+    run(spark, "trend", folder, f"{scratch}/trend-out")
+    assert spark.read.parquet(f"{scratch}/trend-out").count() == jobs.trend(spark, folder).count()
+    with pytest.raises(ValueError):
+        run(spark, "no_such_job", folder, f"{scratch}/nothing")
