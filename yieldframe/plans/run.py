@@ -1,7 +1,7 @@
 """Run one job and store its result.
 
-    spark-submit yieldframe/plans/run.py consolidate_annual /data/tables /data/out/annual
     python -m yieldframe.plans.run trend /data/tables /data/out/trend --format csv
+    spark-submit --py-files yieldframe.zip yieldframe/plans/run.py consolidate_annual /data/tables /data/out/annual
 
 The session comes from the environment (spark-submit, cluster defaults); the
 result is written to a path that must not exist yet.
