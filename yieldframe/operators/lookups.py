@@ -2,8 +2,9 @@
 
 A small side is broadcast only after its row count is checked against a bound;
 beyond the bound the join is left to Spark's planner, which shuffles both
-sides. Counting a checkpointed frame reads its few stored rows, not its
-lineage.
+sides, and adaptive execution splits a hot key (a state holding a large share
+of the lines) into several tasks. Counting a checkpointed frame reads its few
+stored rows, not its lineage.
 """
 
 from __future__ import annotations
