@@ -320,3 +320,17 @@ def test_the_runner_writes_a_job_result(spark, scratch):
     assert spark.read.parquet(f"{scratch}/trend-out").count() == jobs.trend(spark, folder).count()
     with pytest.raises(ValueError):
         run(spark, "no_such_job", folder, f"{scratch}/nothing")
+
+
+def test_year_filter_and_column_list_reach_the_parquet_scan(spark):
+    import os
+
+    from yieldframe.plans import jobs
+
+    from .conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    plan = jobs.total_for_year(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(Year,2023)" in plan and "EqualTo(Year,2015)" in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+    assert scans and all("loaded_at" not in line and "record_id" not in line for line in scans)
