@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -41,8 +41,17 @@ def anomaly_features(annual: DataFrame) -> DataFrame:
     )
 
 
-def learned_anomaly_scores(annual: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
-    """Score every row by its distance to its learned cluster centre."""
+def learned_anomaly_scores(
+    annual: DataFrame, k: int = 8, seed: int = 11, min_cluster_share: float = 0.01
+) -> DataFrame:
+    """Score every row by its distance to the nearest well-populated cluster centre.
+
+    A cluster holding fewer than ``min_cluster_share`` of the rows (at least 5)
+    describes rare rows rather than typical ones, so its centre does not count
+    as typical: a lone extreme row is measured against the nearest populated
+    centre. Distances are divided by the median distance of all rows, so 1 is
+    typical and large values are unusual.
+    """
     # Training passes over the features many times; compute them once.
     features = materialize(anomaly_features(annual))
     pipeline = Pipeline(stages=[
@@ -53,14 +62,21 @@ def learned_anomaly_scores(annual: DataFrame, k: int = 8, seed: int = 11) -> Dat
     model = pipeline.fit(features)
     centres = model.stages[-1].clusterCenters()
     scored = model.transform(features).withColumn("_v", vector_to_array("_x"))
-    centre = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-    picked = F.element_at(centre, F.col("cluster") + 1)
-    distance = F.sqrt(F.aggregate(
-        F.zip_with("_v", picked, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
-    ))
-    with_distance = scored.withColumn("distance", distance)
-    typical = F.avg("distance").over(Window.partitionBy("cluster"))
-    score = F.when(typical > 0, F.col("distance") / typical).otherwise(F.lit(0.0))
+    # One count per cluster: at most k rows.
+    sizes = {r["cluster"]: r["n"] for r in scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+    populated = [j for j in range(len(centres)) if sizes.get(j, 0) >= max(5, min_cluster_share * total)]
+    if not populated:
+        populated = list(range(len(centres)))
+
+    def distance_to(centre) -> Column:
+        squares = F.zip_with("_v", F.array(*[F.lit(float(v)) for v in centre]), lambda a, b: (a - b) * (a - b))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))
+
+    nearest = [distance_to(centres[j]) for j in populated]
+    with_distance = scored.withColumn("distance", F.least(*nearest) if len(nearest) > 1 else nearest[0])
+    typical = with_distance.agg(F.percentile_approx("distance", 0.5, 10_000).alias("m")).first()["m"] or 0.0
+    score = F.col("distance") / F.lit(typical) if typical > 0 else F.col("distance")
     return with_distance.select(
         "State", "Year", "commodity", "total_production",
         F.col("cluster").cast("int").alias("cluster"), score.alias("score"),
