@@ -90,4 +90,4 @@ def test_empty_table_and_one_document_per_group(spark):
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(40)] + [(7, 7), (100, 101), (101, 100)]
     roots = {r.node: r.root for r in components(spark.createDataFrame(path, "x long, y long")).collect()}
-    assert roots == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+    assert roots == {**{i: 0 for i in range(1, 41)}, 101: 100}

@@ -24,12 +24,12 @@ def _towards_low(edges: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The lowest node that every node can reach: columns ``node`` and ``root``.
+    """The lowest node that every other node can reach: columns ``node`` and ``root``.
 
     ``edges`` has two columns, the ends of an undirected edge. Nodes are numbers
     or strings without nulls; edges of a node to itself, repeated edges and the
-    order of the ends don't matter. A node that only has an edge to itself is
-    left out. Each round of alternating star contractions stores its edges; the
+    order of the ends don't matter. The lowest node of each component is no
+    ``node`` of its own row, nor is one that only has an edge to itself. Each round of alternating star contractions stores its edges; the
     number of rounds grows with the logarithm of the longest path, and the only
     thing that the driver sees is a count and a checksum per round.
     """

@@ -43,6 +43,39 @@ def map_rows(
     return df.mapInArrow(run, from_arrow_schema(schema))
 
 
+def keep_rows(df: DataFrame, text_col: str, wanted: Callable[[list[bytes | None]], list[bool]]) -> DataFrame:
+    """The rows of ``df`` whose text ``wanted`` accepts, with all their columns.
+
+    Nothing is shuffled, and rows need no id.
+    """
+    at = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(start, ROWS_AT_A_TIME)
+                texts = part.column(at).cast(pa.binary()).to_pylist()
+                yield part.filter(pa.array(wanted(texts), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def rewrite_text(df: DataFrame, text_col: str, rewrite: Callable[[bytes | None, object], bytes | None]) -> DataFrame:
+    """``df`` with new texts, made from the old ones and the last column, which goes."""
+    at, kept = df.columns.index(text_col), df.schema[:-1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                *columns, last = batch.slice(start, ROWS_AT_A_TIME).columns
+                texts = columns[at].cast(pa.binary()).to_pylist()
+                made = [rewrite(t, x) for t, x in zip(texts, last.to_pylist())]
+                columns[at] = pa.array(made, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+    return df.mapInArrow(run, kept)
+
+
 def arrow_type(df: DataFrame, column: str) -> pa.DataType:
     """The Arrow type of a column, for ids that pass through Python unchanged."""
     from pyspark.sql.pandas.types import to_arrow_type
