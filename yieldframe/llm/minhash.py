@@ -8,10 +8,19 @@ as many places as their shingles overlap.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .components import components
+from .frames import arrow_type, map_rows, stored
 
 WORDS = 5
 ORDERS = 64
+BANDS = 16
+SIMILARITY = 0.8
+
 _AT_A_TIME = 1 << 14
 
 _random = np.random.default_rng(2024)
@@ -48,3 +57,53 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 def as_hex(fingerprint: np.ndarray) -> str:
     """A signature as text."""
     return fingerprint.tobytes().hex()
+
+
+def jaccard(a: bytes | None, b: bytes | None, words: int = WORDS) -> float:
+    """The share of shingles that two texts have in common."""
+    one, other = shingles(a, words), shingles(b, words)
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return common / (len(one) + len(other) - common)
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: float = SIMILARITY
+) -> DataFrame:
+    """Every row's ``id`` and ``component_id``, the smallest id among its near-duplicates.
+
+    Texts whose signatures agree in a whole band meet in a group. Each band has
+    another leader for the same group, and every text is compared with the
+    leaders of its groups, so the work grows with the texts and not with their
+    pairs. A link needs a true Jaccard similarity of at least ``similarity``. Equal
+    texts are always together; null and empty texts are equal. Rows stay as they
+    are, and other columns are ignored.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.cast("binary").alias("text"))
+    schema = pa.schema([("id", arrow_type(docs, id_col)), ("digest", pa.int64()), ("signature", pa.binary())])
+
+    def sign(ids, digests, texts):
+        return [(i, d, signature(t, words).tobytes()) for i, d, t in zip(ids, digests, texts)]
+
+    signed = stored(map_rows(texts, sign, schema), "minhash-signatures")
+    distinct = stored(signed.groupBy("digest").agg(F.min("id").alias("first_id"), F.min("signature").alias("signature")), "minhash-distinct")
+    width = 4 * ORDERS // BANDS
+    bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])
+    keyed = distinct.select("digest", F.explode(bands).alias("band"))
+    leader = F.min_by("digest", F.xxhash64("digest", "band")).alias("leader")
+    leaders = stored(keyed.groupBy("band").agg(leader, F.count("*").alias("n")).where("n > 1").select("band", "leader"), "minhash-leaders")
+    pairs = stored(keyed.join(leaders, "band").where("digest <> leader").select("digest", "leader").distinct(), "minhash-pairs")
+
+    whole = texts.dropDuplicates(["digest"]).select("digest", "text")
+    led = whole.select(F.col("digest").alias("leader"), F.col("text").alias("leader_text"))
+    both = pairs.join(whole, "digest").join(led, "leader").select("digest", "leader", "text", "leader_text")
+
+    def verify(a, b, texts, others):
+        return [(x, y) for x, y, t, o in zip(a, b, texts, others) if jaccard(t, o, words) >= similarity]
+
+    links = map_rows(both, verify, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    roots = components(links).withColumnRenamed("node", "digest")
+    rooted = distinct.join(roots, "digest", "left").select("digest", "first_id", F.coalesce("root", "digest").alias("root"))
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = stored(rooted.join(lowest, "root").select("digest", "component_id"), "minhash-components")
+    return signed.join(named, "digest").select("id", "component_id")
