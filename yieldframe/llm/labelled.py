@@ -47,9 +47,9 @@ def training_sample(
             at, weights = features(text)
             yield at.astype(np.uint32).tobytes(), weights.astype(np.float32).tobytes(), *values
 
-    collected = map_rows(found, packed, schema).toArrow().to_pylist()
-    collected.sort(key=lambda r: tuple(r.values())[:2])
-    return [
-        (np.frombuffer(r["at"], np.uint32), np.frombuffer(r["weights"], np.float32), [r[f"label_{i}"] for i in range(len(columns))])
-        for r in collected
-    ]
+    table = map_rows(found, packed, schema).toArrow()
+    sample = []
+    for batch in table.to_batches(max_chunksize=256):
+        at, weights, *values = (column.to_pylist() for column in batch.columns)
+        sample += [(np.frombuffer(a, np.uint32), np.frombuffer(w, np.float32), v) for a, w, *v in zip(at, weights, *values)]
+    return sorted(sample, key=lambda row: row[0].tobytes())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .frames import arrow_type, keyed_bytes, map_rows
-from .labelled import SAMPLE_ROWS, training_sample
+from .labelled import training_sample
 
 BITS = 17
 DIMENSIONS = 8
@@ -24,6 +24,9 @@ STEPS = 24_000
 
 RATE = 0.5
 
+SAMPLE_ROWS = 5_000
+"""Labelled documents that the model is fitted on at most."""
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PART = 1 << 20
 

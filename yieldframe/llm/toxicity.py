@@ -85,14 +85,22 @@ def _with_earlier(at: np.ndarray, earlier: list[float]) -> tuple[np.ndarray, np.
     return np.concatenate([at, more]), np.concatenate([np.ones(len(at) + 1), earlier])
 
 
-def _fit(rows: list[tuple[np.ndarray, np.ndarray, float]], extra: int) -> np.ndarray:
-    model, order = SparseLogistic(extra, len(rows)), np.random.default_rng(7)
+def _fit(sample: list, told: list[list[float]], category: int, skip: int | None = None) -> np.ndarray:
+    """Weights for one category, without the documents of the fold ``skip``."""
+    rows = [i for i, (_, labels) in enumerate(sample) if labels[category] is not None and i % FOLDS != skip]
+    model, order = SparseLogistic(category, len(rows)), np.random.default_rng(7)
     for _ in range(EPOCHS):
-        for i in order.permutation(len(rows)):
-            model.learn(*rows[i])
+        for i in order.permutation(rows):
+            at, labels = sample[i]
+            model.learn(*_with_earlier(at, told[i]), labels[category])
     return model.weights().astype(np.float32)
 
 
+def _probability(weights: np.ndarray, at: np.ndarray, earlier: list[float]) -> float:
+    constant, *factors = weights[1 << BITS :].tolist()
+    return _sigmoid(weights[at].sum() + constant + sum(w * p for w, p in zip(factors, earlier)))
+
+
 @dataclass
 class Chain:
     """One weight vector per category, in the order of the chain."""
@@ -102,8 +110,7 @@ class Chain:
     def probabilities(self, text: bytes | None) -> list[float]:
         at, told = features(text), []
         for weights in self.weights:
-            constant, *earlier = weights[1 << BITS :].tolist()
-            told.append(_sigmoid(weights[at].sum() + constant + sum(w * p for w, p in zip(earlier, told))))
+            told.append(_probability(weights, at, told))
         return told
 
 
@@ -117,15 +124,10 @@ def fit_chain(sample: list[tuple[np.ndarray, list[float | None]]], categories: i
     told: list[list[float]] = [[] for _ in sample]
     chain = Chain([])
     for category in range(categories):
-        inputs = [_with_earlier(at, before) for (at, _), before in zip(sample, told)]
-        rows = [(*x, labels[category]) for x, (_, labels) in zip(inputs, sample)]
-        known = lambda skip: [r for i, r in enumerate(rows) if r[2] is not None and i % FOLDS != skip]
+        chain.weights.append(_fit(sample, told, category))
         if category + 1 < categories:
-            for fold in range(FOLDS):
-                weights = _fit(known(fold), category)
-                for i in range(fold, len(rows), FOLDS):
-                    told[i] = [*told[i], _sigmoid(weights[inputs[i][0]] @ inputs[i][1])]
-        chain.weights.append(_fit(known(None), category))
+            held_out = [_fit(sample, told, category, fold) for fold in range(FOLDS)]
+            told = [[*t, _probability(held_out[i % FOLDS], at, t)] for i, ((at, _), t) in enumerate(zip(sample, told))]
     return chain
 
 
@@ -140,7 +142,7 @@ def train(
     """A chain for the 0/1 columns ``categories`` of ``labels``, fitted on at most ``sample_rows`` documents."""
     presence = lambda text: (at := features(text), np.empty(0))
     sample = training_sample(docs, labels, categories, presence, id_col, text_col, sample_rows)
-    return fit_chain([(at.astype(np.int64), known) for at, _, known in sample], len(categories))
+    return fit_chain([(at, known) for at, _, known in sample], len(categories))
 
 
 def score(docs: DataFrame, chain: Chain, categories: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
