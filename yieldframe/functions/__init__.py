@@ -1,29 +1 @@
 """Column expressions shared by the operators."""
-
-from .values import (
-    MARKERS_NULL,
-    MARKERS_ZERO,
-    amount,
-    display_total,
-    is_blank,
-    is_month,
-    month_end,
-    month_number,
-    parsed_integer,
-    value_code,
-    year_start,
-)
-
-__all__ = [
-    "MARKERS_NULL",
-    "MARKERS_ZERO",
-    "amount",
-    "display_total",
-    "is_blank",
-    "is_month",
-    "month_end",
-    "month_number",
-    "parsed_integer",
-    "value_code",
-    "year_start",
-]

@@ -2,7 +2,7 @@
 
 A reported Value is text such as ``1,234,000``, `` (D)`` (withheld) or
 `` (Z)`` (less than half a unit). Its amount is the text with commas and outer
-spaces removed, read as a 64-bit integer when what remains is an optional minus
+white space removed, read as a 64-bit integer when what remains is an optional minus
 and digits and fits in 64 bits. Other non-blank text is a marker: it counts 0
 by default (a withheld amount adds nothing to sums) or NULL on request. A NULL,
 empty or all-space Value has no amount. All expressions are built-in Spark
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import MONTHS
 
+_WHITE = " \t\n\r\f\v"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 MARKERS_ZERO = "zero"
@@ -26,15 +27,20 @@ def _col(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def trimmed(value: Column | str) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(_col(value), F.lit(_WHITE))
+
+
 def is_blank(value: Column | str) -> Column:
     """True for NULL, empty or all-space text."""
     v = _col(value)
-    return v.isNull() | (F.trim(v) == "")
+    return v.isNull() | (trimmed(v) == "")
 
 
 def parsed_integer(value: Column | str) -> Column:
     """The integer the text spells after removing commas and outer spaces, else NULL."""
-    stripped = F.trim(F.translate(_col(value), ",", ""))
+    stripped = trimmed(F.translate(_col(value), ",", ""))
     return F.when(stripped.rlike(_INTEGER_TEXT), stripped.try_cast("bigint"))
 
 
@@ -57,7 +63,7 @@ def amount(value: Column | str, markers: str = MARKERS_ZERO) -> Column:
 def value_code(value: Column | str) -> Column:
     """The trimmed original text of a non-blank, non-numeric Value, else NULL."""
     v = _col(value)
-    return F.when(~is_blank(v) & parsed_integer(v).isNull(), F.trim(v))
+    return F.when(~is_blank(v) & parsed_integer(v).isNull(), trimmed(v))
 
 
 def is_month(period: Column | str) -> Column:
@@ -72,14 +78,28 @@ def month_number(period: Column | str) -> Column:
 
 
 def year_start(year: Column | str, offset: int = 0) -> Column:
-    """00:00 on 1 January of ``year + offset`` as a timestamp without time zone."""
+    """00:00 on 1 January of ``year + offset`` as a timestamp without time zone.
+
+    NULL for a year that is no calendar year.
+    """
     y = _col(year) + F.lit(offset)
-    return F.make_timestamp_ntz(y, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    start = F.make_timestamp_ntz(y, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(_is_calendar_year(year), start)
+
+
+def _is_calendar_year(year: Column | str) -> Column:
+    """False for years no date can have, which would stop a whole job."""
+    return _col(year).between(1, 9000)
+
+
+def is_late(loaded_at: Column | str, year: Column | str, years_after: int) -> Column:
+    """True from 1 January of ``year + years_after`` on; NULL without a year."""
+    return F.year(_col(loaded_at)) >= _col(year).cast("bigint") + years_after
 
 
 def month_end(year: Column | str, period: Column | str) -> Column:
     """00:00 on the first day of the month after an exact month code."""
-    start = F.make_date(_col(year), month_number(period), F.lit(1))
+    start = F.when(_is_calendar_year(year), F.make_date(_col(year), month_number(period), F.lit(1)))
     return F.add_months(start, 1).cast("timestamp_ntz")
 
 

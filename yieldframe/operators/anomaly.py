@@ -3,13 +3,14 @@
 Each consolidated row becomes a feature vector: log size of the total, log
 change from the previous calendar year, and the state's share of the national
 total. Features are standardized and a k-means model is trained on the whole
-history with Spark MLlib. A row's score is its distance to the centre of its
-cluster divided by the mean distance of that cluster's rows, so 1 is typical
-and large values are unusual for rows like it.
+history with Spark MLlib. A row's score says how unlikely it is under the
+clusters: far from every centre, or near one that few rows share.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -41,16 +42,13 @@ def anomaly_features(annual: DataFrame) -> DataFrame:
     )
 
 
-def learned_anomaly_scores(
-    annual: DataFrame, k: int = 8, seed: int = 11, min_cluster_share: float = 0.01
-) -> DataFrame:
-    """Score every row by its distance to the nearest well-populated cluster centre.
+def learned_anomaly_scores(annual: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
+    """Score every row by the cluster that explains it best.
 
-    A cluster holding fewer than ``min_cluster_share`` of the rows (at least 5)
-    describes rare rows rather than typical ones, so its centre does not count
-    as typical: a lone extreme row is measured against the nearest populated
-    centre. Distances are divided by the median distance of all rows, so 1 is
-    typical and large values are unusual.
+    A cluster explains a row with half the squared distance to its centre minus
+    the logarithm of its share of all rows; the score is the smallest of these,
+    and ``cluster`` names the one it belongs to. A lone extreme row scores high
+    even when it has a cluster of its own. Large values are unusual.
     """
     # Training passes over the features many times; compute them once.
     features = materialize(anomaly_features(annual))
@@ -65,19 +63,16 @@ def learned_anomaly_scores(
     # One count per cluster: at most k rows.
     sizes = {r["cluster"]: r["n"] for r in scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
-    populated = [j for j in range(len(centres)) if sizes.get(j, 0) >= max(5, min_cluster_share * total)]
-    if not populated:
-        populated = list(range(len(centres)))
 
-    def distance_to(centre) -> Column:
+    def explained_by(centre, size: int) -> Column:
         squares = F.zip_with("_v", F.array(*[F.lit(float(v)) for v in centre]), lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))
+        return F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x) / 2 - F.lit(math.log(size / total))
 
-    nearest = [distance_to(centres[j]) for j in populated]
-    with_distance = scored.withColumn("distance", F.least(*nearest) if len(nearest) > 1 else nearest[0])
-    typical = with_distance.agg(F.percentile_approx("distance", 0.5, 10_000).alias("m")).first()["m"] or 0.0
-    score = F.col("distance") / F.lit(typical) if typical > 0 else F.col("distance")
-    return with_distance.select(
+    costs = [F.struct(explained_by(centres[j], n).alias("score"), F.lit(j).alias("cluster")) for j, n in sorted(sizes.items())]
+    if not costs:
+        costs = [F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("cluster"))]
+    best = scored.withColumn("_best", F.array_min(F.array(*costs)))
+    return best.select(
         "State", "Year", "commodity", "total_production",
-        F.col("cluster").cast("int").alias("cluster"), score.alias("score"),
+        F.col("_best.cluster").cast("int").alias("cluster"), F.col("_best.score").alias("score"),
     )

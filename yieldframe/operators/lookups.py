@@ -27,6 +27,9 @@ SUMMARY_MAX_ROWS = 2_000_000
 # Size checks already made, per DataFrame object and bound.
 _CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
+# Frames that passed the check.
+_BROADCAST: weakref.WeakSet = weakref.WeakSet()
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
@@ -36,7 +39,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     known = _CHECKED.setdefault(df, {})
     if max_rows not in known:
         known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if known[max_rows] else df
+    if not known[max_rows]:
+        return df
+    marked = F.broadcast(df)
+    _BROADCAST.add(marked)
+    return marked
+
+
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether :func:`broadcast_if_small` marked this frame."""
+    return df in _BROADCAST
 
 
 def lookup_side(states: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:

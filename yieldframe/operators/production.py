@@ -139,6 +139,24 @@ def latest_lines(production: DataFrame) -> DataFrame:
     return latest.select(*production.columns)
 
 
+def latest_amounts(production: DataFrame) -> DataFrame:
+    """What consolidation needs of every line's latest version.
+
+    Period only tells annual lines (``YEAR``, or none given) from monthly ones.
+    All values have a fixed width, so versions are reduced by hashing and no
+    other column is read.
+    """
+    latest = lambda value, name: F.max_by(value, "loaded_at").alias(name)
+    return (
+        production.groupBy("commodity", "record_id")
+        .agg(
+            latest("Year", "Year"), latest("State_ANSI", "State_ANSI"), latest("Value", "Value"),
+            latest(F.coalesce(F.col("Period") == "YEAR", F.lit(True)), "_annual"),
+        )
+        .select("commodity", "Year", "State_ANSI", "Value", F.when(~F.col("_annual"), "MONTH").alias("Period"))
+    )
+
+
 def new_versions(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Versions in ``lines`` that ``stored`` does not hold yet.
 

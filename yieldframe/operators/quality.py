@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.values import is_month, month_end, year_start
+from ..functions.values import is_late, is_month, year_start
 from ..schemas import ANNUAL_PERIOD, MONTHLY_COMMODITIES, MONTHS
 from ..session import materialize
 from .lookups import known_state_lines, lookup_side, summary_side, with_state_names
@@ -41,7 +41,7 @@ def late_lines(production: DataFrame, years_after: int = 2) -> DataFrame:
     at midnight, so it is the difference of calendar dates.
     """
     deadline = year_start("Year", years_after)
-    late = production.where(F.col("Year").isNotNull() & (F.col("loaded_at") >= deadline))
+    late = production.where(is_late("loaded_at", "Year", years_after))
     days = F.datediff(F.to_date("loaded_at"), F.to_date(deadline))
     return late.select(
         "commodity", "record_id", "Year", "Period", "State_ANSI", "loaded_at",
@@ -219,11 +219,6 @@ def reporting_coverage(production: DataFrame, states: DataFrame) -> DataFrame:
     return per_state.groupBy("commodity", "Year").agg(F.sum("_reported").cast("bigint").alias("states_reporting"))
 
 
-def monthly_deadline(year, period, days: int):
-    """End of the month plus ``days`` days, as a timestamp without time zone."""
-    return month_end(year, period) + F.make_interval(days=F.lit(days))
-
-
 def total_changes(all_lines: DataFrame, subset: DataFrame, subset_name: str) -> DataFrame:
     """Consolidated totals that differ between all lines and a subset of them.
 
@@ -231,6 +226,7 @@ def total_changes(all_lines: DataFrame, subset: DataFrame, subset_name: str) ->
     commodities; they are matched on the key, NULL Year equal to NULL Year.
     Output: the key, ``total_all_lines``, ``total_<subset_name>`` and their
     difference, for every key whose total differs or that exists on one side only.
+    A missing total counts as 0 in the difference.
     """
     a = all_lines.withColumn("_in", F.lit(True)).alias("a")
     b = subset.withColumn("_in", F.lit(True)).alias("b")
@@ -243,7 +239,7 @@ def total_changes(all_lines: DataFrame, subset: DataFrame, subset_name: str) ->
         *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in key],
         total_a.alias("total_all_lines"),
         total_b.alias(f"total_{subset_name}"),
-        (total_a - total_b).alias("difference"),
+        (F.coalesce(total_a, F.lit(0)) - F.coalesce(total_b, F.lit(0))).alias("difference"),
     )
 
 

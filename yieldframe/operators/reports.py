@@ -123,7 +123,7 @@ def total_in_producing_states(
     """One row: the total of a commodity in states that had any line of another.
 
     A line counts once however many lines of the other commodity its state
-    has (a semi join). With ``states`` only codes in the lookup count.
+    has: its lines are summed first, so the semi join sees one row per state. With ``states`` only codes in the lookup count.
     """
     producers = (
         _lines(production, other, other_year)
@@ -131,10 +131,11 @@ def total_in_producing_states(
         .select("State_ANSI")
         .distinct()
     )
-    lines = _lines(production, commodity, year).join(producers, "State_ANSI", "left_semi")
+    totals = _lines(production, commodity, year).groupBy("State_ANSI").agg(F.sum("Value").alias("_total"))
+    totals = totals.join(producers, "State_ANSI", "left_semi")
     if states is not None:
-        lines = lines.join(lookup_side(states).select("State_ANSI"), "State_ANSI", "left_semi")
-    return lines.agg(F.sum("Value").alias(alias))
+        totals = totals.join(lookup_side(states).select("State_ANSI"), "State_ANSI", "left_semi")
+    return totals.agg(F.sum("_total").alias(alias))
 
 
 def period_lines(production: DataFrame, commodity: str, year: int, period: str) -> DataFrame:
@@ -255,4 +256,18 @@ def average_in_qualifying_years(
         .where(F.col("_total") > threshold)
         .select("Year")
     )
-    return _lines(production, commodity).join(years, "Year", "left_semi").agg(F.avg("Value").alias("ave_prod"))
+    per_year = _lines(production, commodity).groupBy("Year").agg(
+        F.sum("Value").alias("_total"), F.count("Value").alias("_lines")
+    )
+    counted = per_year.join(years, "Year", "left_semi").agg(F.sum("_total").alias("_total"), F.sum("_lines").alias("_lines"))
+    return counted.select(F.try_divide("_total", "_lines").alias("ave_prod"))
+
+
+def region_totals(annual: DataFrame, states: DataFrame, regions: DataFrame) -> DataFrame:
+    """Totals per Region, Year and commodity; states without a region share a NULL Region."""
+    named = states.join(regions, "State_ANSI", "left").select("State", "Region")
+    return (
+        annual.join(lookup_side(named), "State", "left")
+        .groupBy("Region", "Year", "commodity")
+        .agg(F.sum("total_production").alias("total_production"))
+    )

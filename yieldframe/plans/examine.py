@@ -62,6 +62,9 @@ QUESTIONS: tuple[tuple[str, Callable[[DataFrame, DataFrame], DataFrame]], ...] =
     ),
 )
 
+# An unknown answer shows as null instead of vanishing.
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
 CONSOLIDATION_QUESTION = "Production per state, year and commodity (saved as CSV)"
 
 
@@ -70,7 +73,7 @@ def _answer(number: int, question: str, answer: DataFrame) -> DataFrame:
         F.lit(number).alias("question"),
         F.lit(question).alias("asks"),
         F.count(F.lit(1)).alias("rows"),
-        F.to_json(F.collect_list(F.struct(*answer.columns))).alias("answer"),
+        F.to_json(F.collect_list(F.struct(*answer.columns)), _KEEP_NULLS).alias("answer"),
     )
 
 
@@ -92,7 +95,7 @@ def run(production: DataFrame, states: DataFrame, out: str) -> DataFrame:
         F.to_json(F.struct(
             F.lit(annual_path).alias("path"),
             F.sum("total_production").alias("total_production"),
-        )).alias("answer"),
+        ), _KEEP_NULLS).alias("answer"),
     )
     out_frame = answers[0]
     for frame in [*answers[1:], summary]:

@@ -12,26 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.values import MARKERS_ZERO, ntz_literal, year_start
+from ..functions.values import MARKERS_ZERO, is_late, ntz_literal
 from ..operators import anomaly, quality, reports, series, stats
 from ..operators import dashboard as dash
 from ..operators import requests as requests_ops
-from ..operators.consolidate import annual_totals, consolidate
+from ..operators.consolidate import annual_totals
 from ..operators.production import (
-    clean_values,
     ingest,
-    latest_lines,
+    latest_amounts,
     marker_amounts,
     union_lines,
     validate_lines,
 )
-from ..schemas import ANNUAL_COLUMNS
+from ..schemas import ANNUAL_COLUMNS, ANNUAL_SCHEMA
 from ..session import scratch_dir
 from ..sources import csv_io
-from . import examine, startup, stores
+from . import examine, startup, store_views, stores
 from ..sources.tables import (
     commodity_paths,
     read_commodity_tables,
+    read_production,
     read_requests,
     read_states,
     requests_path,
@@ -73,13 +73,22 @@ def annual_table(spark: SparkSession, folder: str) -> DataFrame:
 # Loading and consolidation.
 
 def ingest_production(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw line, tagged with its commodity, with its amount and marker."""
-    return production_table(spark, folder)
+    """Write the production table: every raw line with its commodity, amount and marker."""
+    out = scratch_dir(spark, "production")
+    write_production(production_table(spark, folder), out)
+    return read_production(spark, out)
 
 
 def consolidate_annual(spark: SparkSession, folder: str) -> DataFrame:
-    """Production per state name, year and commodity, sorted."""
-    return consolidate(production_table(spark, folder), states_table(spark, folder))
+    """Write the annual table: production per state name, year and commodity, sorted."""
+    return _written(annual_table(spark, folder), "annual")
+
+
+def _written(annual: DataFrame, name: str) -> DataFrame:
+    """A consolidated table after it was stored, in its order."""
+    out = scratch_dir(annual.sparkSession, name)
+    annual.write.parquet(out)
+    return annual.sparkSession.read.schema(ANNUAL_SCHEMA).parquet(out).orderBy("State", "Year", "commodity")
 
 
 def clean_values_markers_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,7 +480,7 @@ def validate_production(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid lines to a production table and failing lines to a quarantine."""
     valid, quarantined = validate_lines(raw_lines(spark, folder), states_table(spark, folder))
     out = scratch_dir(spark, "validated")
-    write_production(clean_values(valid), f"{out}/production")
+    write_production(valid, f"{out}/production")
     quarantined.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -491,8 +500,9 @@ def current_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidate_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Consolidate the latest version of every line, sorted."""
-    return consolidate(latest_lines(production_table(spark, folder)), states_table(spark, folder))
+    """Write the current annual table: the latest version of every line consolidated, sorted."""
+    latest = latest_amounts(production_table(spark, folder))
+    return _written(annual_totals(latest, states_table(spark, folder)), "current-annual")
 
 
 def consolidate_annual_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,14 +540,14 @@ def revision_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidated totals that change when revisions replace earlier versions."""
     production = production_table(spark, folder)
     states = states_table(spark, folder)
-    return quality.revision_effect(annual_totals(production, states), annual_totals(latest_lines(production), states))
+    return quality.revision_effect(annual_totals(production, states), annual_totals(latest_amounts(production), states))
 
 
 def late_line_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidated totals that change when lines loaded after 1 January of Year + 2 are left out."""
     production = production_table(spark, folder)
     states = states_table(spark, folder)
-    on_time = production.where(F.col("Year").isNotNull() & (F.col("loaded_at") < year_start("Year", 2)))
+    on_time = production.where(F.coalesce(~is_late("loaded_at", "Year", 2), F.lit(True)))
     return quality.total_changes(annual_totals(production, states), annual_totals(on_time, states), "on_time")
 
 
@@ -554,3 +564,17 @@ def share_shift(spark: SparkSession, folder: str) -> DataFrame:
 def state_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's share of every commodity's national total per decade."""
     return series.share_by_decade(annual_table(spark, folder))
+
+
+def region_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Production per region, year and commodity; states without a region form one without a name."""
+    regions = spark.read.schema("State_ANSI BIGINT, Region STRING").parquet(f"{folder.rstrip('/')}/state_regions.parquet")
+    return reports.region_totals(annual_table(spark, folder), states_table(spark, folder), regions)
+
+
+def dashboard_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the consolidated table, then answer the dashboard's views for two selections from it."""
+    annual = _written(annual_table(spark, folder), "dashboard")
+    initial = store_views.Choice("initial", ("CALIFORNIA", "WISCONSIN", "NEW YORK"), ("Yogurt", "Honey"), 2000, None)
+    user = store_views.Choice("user", ("WESTMARCH", "UPPER WELD"), ("Milk", "Cheese"), 1990, 2015)
+    return store_views.views(annual, initial).union(store_views.views(annual, user))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.values import is_month, month_end, year_start
+from ..functions.values import is_late, is_month, month_end
 from ..operators.consolidate import monthly_rule
 from ..operators.lookups import with_state_names
 from ..operators.production import clean_values, tag_lines
@@ -82,7 +82,7 @@ def start_ingest(
 
 def on_time_for_year(years_after: int = ON_TIME_YEARS):
     """True when a line with a Year arrived before 1 January of Year + ``years_after``."""
-    return F.col("Year").isNotNull() & (F.col("loaded_at") < year_start("Year", years_after))
+    return F.coalesce(~is_late("loaded_at", "Year", years_after), F.lit(False))
 
 
 def on_time_for_month(days: int = MONTH_CLOSE_DAYS):
