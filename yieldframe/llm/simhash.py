@@ -157,10 +157,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows with the same id count as one document and stay or go together; so do
     rows without an id, which stay only if no row of their group has one.
     """
-    first = (
-        near_duplicates(docs, id_col, text_col, **how)
-        .where(F.col("id").eqNullSafe(F.col("component_id")))
-        .select(F.col("id").alias("_kept_id"))
-        .distinct()
-    )
-    return docs.join(first, docs[id_col].eqNullSafe(first["_kept_id"]), "left_semi")
+    is_first = F.col("id").eqNullSafe(F.col("component_id"))
+    copies = near_duplicates(docs, id_col, text_col, **how).groupBy("id").agg(F.max(is_first).alias("stays"))
+    # Copies are fewer than documents, so they are what the texts are joined with.
+    gone = stored(copies.where("not stays").select(F.col("id").alias("_gone_id")), "simhash-copies")
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone_id"]), "left_anti")
