@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.test_rules import _frames, _states
 from yieldframe.functions.values import amount, is_late, month_end, value_code
-from yieldframe.operators import lookups, quality, reports, requests
-from yieldframe.operators.consolidate import annual_totals
-from yieldframe.operators.production import ingest, latest_amounts
-from yieldframe.plans import store_views
+from yieldframe.operators import lookups, quality, reports, requests, stats
+from yieldframe.operators.consolidate import annual_totals, publishable_totals
+from yieldframe.operators.production import ingest, latest_amounts, latest_checked, union_lines
+from yieldframe.plans import store_views, stores
 from yieldframe.schemas import ANNUAL_SCHEMA, REQUESTS_SCHEMA
 from yieldframe.sources import csv_io
 
@@ -123,3 +123,58 @@ def test_regions(spark):
     regions = spark.createDataFrame([(1, "NORTH"), (2, "NORTH")], "State_ANSI long, Region string")
     rows = reports.region_totals(annual, _states(spark, STATES), regions).collect()
     assert sorted(map(tuple, rows), key=str) == [("NORTH", 2000, "Milk", 11), (None, 2000, "Milk", None)]
+
+
+def test_published_totals_show_withheld_amounts(spark):
+    old, new = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    raw = union_lines(_frames(spark, [
+        ("Milk", 2019, " jan", 1, "10", 1, old), ("Milk", 2019, "FEB", 1, " (D)", 2, old), ("Milk", 2019, "year", 1, "99", 3, old),
+        ("Milk", 2019, "MAR", 1, "7", 4, old), ("Milk", 2019, "MAR", 1, "", 4, new), ("Milk", 2019, "MAR", 77, "7", 5, old),
+        ("Honey", 2019, "YEAR", 2, " (Z)", 1, old), ("Honey", None, "YEAR", 2, "5", 2, old),
+    ]))
+    states = _states(spark, STATES)
+    checked = latest_checked(raw, states)
+    assert sorted((r.commodity, r.record_id, r.reason) for r in checked.where("reason is not null").collect()) == [
+        ("Honey", 2, "year"), ("Milk", 4, "value"), ("Milk", 5, "state"),
+    ]
+    assert sorted(map(tuple, publishable_totals(checked, states).collect())) == [
+        ("ALDER", 2019, "Milk", 10, 2, 1), ("BIRCH", 2019, "Honey", None, 1, 1),
+    ]
+
+
+def test_known_totals_follow_revisions(spark):
+    at = lambda year: dt.datetime(year, 6, 1)
+    production = ingest(_frames(spark, [
+        ("Honey", 2000, "YEAR", 1, "10", 1, at(2001)), ("Honey", 2000, "YEAR", 1, "30", 2, at(2002)),
+        ("Honey", 2000, "YEAR", 1, "30", 2, at(2002)), ("Honey", 2000, "YEAR", 1, "20", 1, at(2003)),
+        ("Honey", 2001, "YEAR", 1, "5", 3, at(2002)), ("Honey", None, "YEAR", 1, "5", 3, at(2004)),
+    ]))
+    rows = quality.completeness_by_load_year(production, _states(spark, STATES)).collect()
+    assert sorted(map(tuple, rows)) == [
+        ("Honey", 2000, 2001, 10, 50, 0.2), ("Honey", 2000, 2002, 40, 50, 0.8), ("Honey", 2000, 2003, 50, 50, 1.0),
+        ("Honey", 2001, 2002, 5, None, None),
+    ]
+
+
+def test_forecasts_use_earlier_years_only(spark):
+    annual = _annual(spark, [("ALDER", 2000 + i, "Milk", 10 * i) for i in range(6)] + [("ALDER", 2007, "Milk", 100)])
+    assert [tuple(r) for r in stats.forecast_backtest(annual).collect()] == [("ALDER", "Milk", 2, pytest.approx(15.0), 30.0)]
+
+
+def test_clusters_of_few_or_no_states(spark):
+    annual = _annual(spark, [("ALDER", 2000, "Milk", 5), ("BIRCH", 2000, "Honey", 6)])
+    assert sorted(map(tuple, stats.state_clusters(annual, _states(spark, STATES)).collect())) == [("ALDER", 0), ("BIRCH", 1), ("CEDAR", 2)]
+    assert stats.state_clusters(annual, _states(spark, STATES).limit(0)).collect() == []
+
+
+def test_current_table_is_stored(spark, scratch):
+    table = stores.CurrentTable(spark, f"{scratch}/stored-current")
+    line = lambda value, year: ingest(_frames(spark, [("Honey", 2000, "YEAR", 1, value, 1, dt.datetime(year, 1, 1))]))
+    table.upsert(line("1", 2001))
+    table.merge()
+    table.upsert(line("2", 2002))
+    assert [(r.Value, r.versions) for r in table.current().collect()] == [(2, 2)]
+    table.merge()
+    again = stores.CurrentTable(spark, f"{scratch}/stored-current")
+    assert [(r.Value, r.versions) for r in again.current().collect()] == [(2, 2)]
+    assert all("/current/data/" in name for name in again.current().inputFiles())

@@ -45,6 +45,20 @@ def annual_totals(
     )
 
 
+def publishable_totals(checked: DataFrame, states: DataFrame, monthly: Sequence[str] = MONTHLY_COMMODITIES) -> DataFrame:
+    """Totals per State, Year and commodity, with how many lines they rest on and how many are withheld.
+
+    ``checked`` has the latest version of every line with a ``reason`` for those
+    that stay out. A total is NULL when every amount is withheld.
+    """
+    kept = checked.where(F.col("reason").isNull() & ~(F.col("commodity").isin(*monthly) & F.col("is_annual")))
+    return with_state_names(kept.select("State_ANSI", "Year", "commodity", "amount"), states).groupBy(*ANNUAL_KEY).agg(
+        F.sum("amount").alias("total_production"),
+        F.count("*").alias("lines"),
+        F.count_if(F.col("amount").isNull()).alias("withheld_lines"),
+    )
+
+
 def consolidate(
     production: DataFrame,
     states: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.values import MARKERS_NULL, MARKERS_ZERO, amount, is_blank, value_code
+from ..functions.values import MARKERS_NULL, MARKERS_ZERO, amount, is_blank, trimmed, value_code
 from ..schemas import ANNUAL_PERIOD, MONTHS, PRODUCTION_COLUMNS, RAW_COLUMNS
 from .lookups import lookup_side
 
@@ -62,12 +62,12 @@ def marker_amounts(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate_lines(raw: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into valid lines and quarantined lines with a reason.
+def with_reason(raw: DataFrame, states: DataFrame) -> DataFrame:
+    """Raw lines with the first rule they fail in ``reason``, NULL for valid lines.
 
-    Rules, first failure wins: NULL Year; Period not exactly a month code or
-    YEAR; State_ANSI NULL or unknown; Geo_Level not exactly STATE; blank Value.
-    Markers such as `` (D)`` are valid. Valid lines keep their raw columns.
+    Rules, in this order: NULL Year; Period not exactly a month code or YEAR;
+    State_ANSI NULL or unknown; Geo_Level not exactly STATE; blank Value. Markers
+    such as `` (D)`` are valid.
     """
     known = lookup_side(states).select("State_ANSI").distinct().withColumn("_known", F.lit(True))
     flagged = raw.join(known, "State_ANSI", "left")
@@ -80,7 +80,12 @@ def validate_lines(raw: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFr
         .when(~geo_ok, F.lit("geo"))
         .when(is_blank("Value"), F.lit("value"))
     )
-    checked = flagged.withColumn("reason", reason)
+    return flagged.select(*raw.columns, reason.alias("reason"))
+
+
+def validate_lines(raw: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw lines by :func:`with_reason` into valid ones and quarantined ones with a reason."""
+    checked = with_reason(raw, states)
     valid = checked.where(F.col("reason").isNull()).select(*raw.columns)
     quarantined = checked.where(F.col("reason").isNotNull()).select(
         "commodity", "record_id", "loaded_at", "reason",
@@ -157,6 +162,29 @@ def latest_amounts(production: DataFrame) -> DataFrame:
     )
 
 
+REASONS = ("year", "period", "state", "geo", "value")
+
+
+def latest_checked(raw: DataFrame, states: DataFrame) -> DataFrame:
+    """The latest version of every raw line, with the reason why it can't be published.
+
+    Case and outer white space of Period and Geo_Level don't matter. ``amount`` is
+    NULL for withheld amounts. The rules are applied before versions are reduced,
+    so that only values of a fixed width are shuffled.
+    """
+    tidy = raw.withColumns({c: F.upper(trimmed(c)) for c in ("Period", "Geo_Level")})
+    latest = lambda value, name: F.max_by(value, "loaded_at").alias(name)
+    reasons = F.array(*map(F.lit, REASONS))
+    checked = with_reason(tidy, states).groupBy("commodity", "record_id").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        latest("Year", "Year"), latest("State_ANSI", "State_ANSI"),
+        latest(amount("Value", MARKERS_NULL), "amount"),
+        latest(F.col("Period") == ANNUAL_PERIOD, "is_annual"),
+        latest(F.array_position(reasons, F.col("reason")), "_reason"),
+    )
+    return checked.withColumn("reason", F.get(reasons, F.col("_reason").cast("int") - 1)).drop("_reason")
+
+
 def new_versions(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Versions in ``lines`` that ``stored`` does not hold yet.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.values import is_late, is_month, year_start
 from ..schemas import ANNUAL_PERIOD, MONTHLY_COMMODITIES, MONTHS
 from ..session import materialize
+from .consolidate import monthly_rule
 from .lookups import known_state_lines, lookup_side, summary_side, with_state_names
 
 
@@ -246,3 +247,42 @@ def total_changes(all_lines: DataFrame, subset: DataFrame, subset_name: str) ->
 def revision_effect(all_lines: DataFrame, latest: DataFrame) -> DataFrame:
     """Consolidated totals that change when only the latest version of each line counts."""
     return total_changes(all_lines, latest, "latest")
+
+
+def completeness_by_load_year(production: DataFrame, states: DataFrame) -> DataFrame:
+    """How much of a year's national total was known at the end of each year in which lines for it arrived.
+
+    A version adds its amount in the year it arrives and takes it back in the
+    year a later version replaces it, so running sums over load years give what
+    was known. Before anything is sorted, each line is reduced to one version per
+    load year.
+    """
+    known = lookup_side(states).select("State_ANSI", F.lit(True).alias("_known"))
+    counts = F.coalesce(F.col("_known") & F.col("Year").isNotNull() & monthly_rule(), F.lit(False))
+    lines = production.join(known, "State_ANSI", "left").select(
+        "commodity", "record_id", "Year", "Value", "loaded_at", F.year("loaded_at").alias("load_year"), counts.alias("counts")
+    )
+    latest = lambda c: F.max_by(c, "loaded_at").alias(c)
+    versions = lines.groupBy("commodity", "record_id", "load_year").agg(latest("Year"), latest("Value"), latest("counts"))
+    replaced = F.lead("load_year").over(Window.partitionBy("commodity", "record_id").orderBy("load_year"))
+    arrives = F.struct("load_year", F.lit(1).alias("sign"))
+    leaves = F.struct(F.col("replaced").alias("load_year"), F.lit(-1).alias("sign"))
+    changes = (
+        versions.withColumn("replaced", replaced)
+        .where(F.col("counts") & F.col("Value").isNotNull())
+        .select("commodity", "Year", "Value", F.inline(F.array(arrives, leaves)))
+        .where("load_year is not null")
+        .select("commodity", "Year", "load_year", (F.col("Value") * F.col("sign")).alias("amount"), "sign", F.lit(False).alias("reported"))
+    )
+    reported = lines.where("counts").groupBy("commodity", "Year", "load_year").agg(
+        F.lit(0).cast("long").alias("amount"), F.lit(0).alias("sign"), F.lit(True).alias("reported")
+    )
+    steps = changes.union(reported).groupBy("commodity", "Year", "load_year").agg(
+        F.sum("amount").alias("amount"), F.sum("sign").alias("amounts"), F.max("reported").alias("reported")
+    )
+    every = Window.partitionBy("commodity", "Year")
+    so_far = every.orderBy("load_year").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda window: F.when(F.sum("amounts").over(window) > 0, F.sum("amount").over(window))
+    totals = steps.select("commodity", "Year", "load_year", "reported", total(so_far).alias("known_total"), total(every).alias("final_total"))
+    share = F.when(F.col("final_total") != 0, F.col("known_total") / F.col("final_total"))
+    return totals.where("reported").drop("reported").withColumn("completeness", share.cast("double"))

@@ -11,13 +11,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..schemas import COMMODITIES
+from ..session import materialize
 from .lookups import known_state_lines
 from .series import dated, pivot_commodities, year_over_year
 
@@ -165,25 +163,10 @@ def mix_vectors(annual: DataFrame, states: DataFrame, year_from: int, year_to: i
     )
 
 
-def _kmeans_group(k: int, max_rounds: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("State", kind="mergesort").reset_index(drop=True)
-        x = pdf[list(COMMODITIES)].to_numpy(dtype=float)
-        centres = x[: min(k, len(x))].copy()
-        assign = None
-        for _ in range(max_rounds):
-            dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-            new = dist.argmin(axis=1)
-            if assign is not None and np.array_equal(new, assign):
-                break
-            assign = new
-            for j in range(len(centres)):
-                members = x[assign == j]
-                if len(members):
-                    centres[j] = members.mean(axis=0)
-        return pd.DataFrame({"State": pdf["State"], "cluster": assign.astype("int32")})
-
-    return run
+def _nearest(centres: list[list[float]]) -> Column:
+    """The number of the centre nearest to a row's vector, the lower one of equally near ones."""
+    away = [sum(((F.col(c) - F.lit(x)) ** 2 for c, x in zip(COMMODITIES, centre)), F.lit(0.0)) for centre in centres]
+    return (F.array_position(F.array(*away), F.array_min(F.array(*away))) - 1).cast("int")
 
 
 def state_clusters(
@@ -198,10 +181,43 @@ def state_clusters(
 
     Initial centres are the vectors of the ``k`` alphabetically first states;
     a state goes to the nearest centre, ties to the lower cluster number; an
-    empty cluster keeps its centre; at most ``max_rounds`` rounds. Spark builds
-    the vectors from the whole data; the clustering itself runs on one vector
-    per lookup state, a table of fixed size, in one Arrow-batched pandas task.
+    empty cluster keeps its centre; at most ``max_rounds`` rounds. Every round is
+    one grouped mean; the driver sees only the centres.
+    """
+    vectors = materialize(mix_vectors(annual, states, year_from, year_to))
+    first = vectors.orderBy("State").limit(k).collect()
+    if not first:
+        return vectors.select("State", F.lit(None).cast("int").alias("cluster"))
+    centres, before = [[row[c] for c in COMMODITIES] for row in first], None
+    for _ in range(max_rounds):
+        cluster = _nearest(centres)
+        moved = F.count_if(cluster != _nearest(before)) if before else F.count("*")
+        means = vectors.groupBy(cluster.alias("cluster")).agg(moved.alias("moved"), *[F.avg(c).alias(c) for c in COMMODITIES]).collect()
+        if not sum(row.moved for row in means):
+            break
+        before, centres = centres, list(centres)
+        for row in means:
+            centres[row.cluster] = [row[c] for c in COMMODITIES]
+    return vectors.select("State", _nearest(before).alias("cluster"))
+
+
+def forecast_backtest(annual: DataFrame, min_points: int = 5) -> DataFrame:
+    """Mean error of a straight-line forecast and of repeating the last total, per series.
+
+    Every row with at least ``min_points`` earlier ones is forecast from those
+    alone, so later years never change an earlier forecast.
     """
-    vectors = mix_vectors(annual, states, year_from, year_to).withColumn("_all", F.lit(1))
-    schema = T.StructType([T.StructField("State", T.StringType()), T.StructField("cluster", T.IntegerType())])
-    return vectors.groupBy("_all").applyInPandas(_kmeans_group(k, max_rounds), schema)
+    rows = dated(annual).where(F.col("total_production").isNotNull())
+    x, y = F.col("Year").cast("double"), F.col("total_production").cast("double")
+    series = Window.partitionBy("State", "commodity").orderBy("Year")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    forecasts = rows.select(
+        "State", "commodity", y.alias("total"),
+        F.count("*").over(earlier).alias("points"),
+        (F.regr_intercept(y, x).over(earlier) + F.regr_slope(y, x).over(earlier) * x).alias("trend"),
+        F.lag(y).over(series).alias("naive"),
+    )
+    error = lambda forecast: F.avg(F.abs(F.col("total") - F.col(forecast))).alias(f"{forecast}_error")
+    return forecasts.where(F.col("points") >= min_points).groupBy("State", "commodity").agg(
+        F.count("*").cast("int").alias("tested"), error("trend"), error("naive")
+    )

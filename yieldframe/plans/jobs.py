@@ -16,16 +16,17 @@ from ..functions.values import MARKERS_ZERO, is_late, ntz_literal
 from ..operators import anomaly, quality, reports, series, stats
 from ..operators import dashboard as dash
 from ..operators import requests as requests_ops
-from ..operators.consolidate import annual_totals
+from ..operators.consolidate import annual_totals, publishable_totals
 from ..operators.production import (
     ingest,
     latest_amounts,
+    latest_checked,
     marker_amounts,
     union_lines,
-    validate_lines,
+    with_reason,
 )
 from ..schemas import ANNUAL_COLUMNS, ANNUAL_SCHEMA
-from ..session import scratch_dir
+from ..session import materialize, scratch_dir
 from ..sources import csv_io
 from . import examine, startup, store_views, stores
 from ..sources.tables import (
@@ -409,6 +410,11 @@ def trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return stats.trend_forecast(annual_table(spark, folder))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far straight-line forecasts of past years were off, against repeating the last total."""
+    return stats.forecast_backtest(annual_table(spark, folder))
+
+
 def change_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Year-on-year changes far from the series' usual change."""
     return stats.change_anomalies(annual_table(spark, folder))
@@ -478,11 +484,24 @@ def export_detail_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_production(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid lines to a production table and failing lines to a quarantine."""
-    valid, quarantined = validate_lines(raw_lines(spark, folder), states_table(spark, folder))
+    checked = with_reason(raw_lines(spark, folder), states_table(spark, folder))
     out = scratch_dir(spark, "validated")
-    write_production(valid, f"{out}/production")
-    quarantined.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    place = F.when(F.col("reason").isNull(), "production").otherwise("quarantine")
+    checked.withColumn("table", place).write.partitionBy("table", "commodity").parquet(out)
+    written = spark.read.schema(checked.schema.add("table", "string")).parquet(out)
+    return written.where("table = 'quarantine'").select("commodity", "record_id", "loaded_at", "reason")
+
+
+def publish_annual(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the annual table fit for release, and the lines that stay out of it to a quarantine."""
+    states = states_table(spark, folder)
+    checked = materialize(latest_checked(raw_lines(spark, folder), states))
+    out = scratch_dir(spark, "published")
+    faulty = checked.where(F.col("reason").isNotNull())
+    faulty.select("commodity", "record_id", "loaded_at", "reason").write.parquet(f"{out}/quarantine")
+    published = publishable_totals(checked, states)
+    published.write.parquet(f"{out}/annual")
+    return spark.read.schema(published.schema).parquet(f"{out}/annual")
 
 
 def current_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,6 +515,7 @@ def current_reports(spark: SparkSession, folder: str) -> DataFrame:
             window = window & (F.col("loaded_at") > ntz_literal(previous))
         table.upsert(production.where(window))
         previous = cutoff
+    table.merge()
     return table.current()
 
 
@@ -551,6 +571,11 @@ def late_line_effect(spark: SparkSession, folder: str) -> DataFrame:
     return quality.total_changes(annual_totals(production, states), annual_totals(on_time, states), "on_time")
 
 
+def preliminary_vs_final(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each year's national production was at the end of every year of loading."""
+    return quality.completeness_by_load_year(production_table(spark, folder), states_table(spark, folder))
+
+
 def request_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard requests and downloads per day and hour."""
     return requests_ops.load_profile(requests_table(spark, folder))

@@ -136,13 +136,13 @@ def _decade(column: str):
 
 
 class CurrentTable:
-    """The latest version of every reported line, kept as a store of versions.
+    """The latest version of every reported line, and the store of versions behind it.
 
-    The store is append-only: :meth:`upsert` writes, as one new committed
+    The version store is append-only: :meth:`upsert` writes, as one new committed
     segment, only the versions (commodity, record_id, loaded_at) the store does
     not hold yet. Loads can therefore be applied in any order and any number of
-    times with the same result; :meth:`current` picks each record's latest
-    version and counts its versions. Segments are partitioned by the decade of
+    times with the same result; :meth:`merge` then writes the table of each record's
+    latest version with its number of versions. Segments are partitioned by the decade of
     loaded_at, so checking a load against the store reads only the decades the
     load touches. Segments left by an interrupted upsert carry no commit record
     and are ignored.
@@ -150,6 +150,7 @@ class CurrentTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = _Committed(spark, root)
+        self.merged = _Committed(spark, f"{root.rstrip('/')}/current")
 
     def _segments(self, version: int) -> DataFrame:
         schema = T.StructType([
@@ -178,7 +179,15 @@ class CurrentTable:
         added = new_versions(stored, batch).withColumn("load_decade", _decade("loaded_at"))
         self.store.commit(added, version + 1, None, partition_by=("load_decade",))
 
+    def merge(self) -> None:
+        """Write the current table as of the last upsert."""
+        self.merged.commit(current_lines(self.versions()), self.store.last_commit()[0], None)
+
     def current(self) -> DataFrame:
+        """The table last written, or one computed from the versions if loads came since."""
+        version = self.merged.last_commit()[0]
+        if version and version == self.store.last_commit()[0]:
+            return self.merged.snapshot(version)
         return current_lines(self.versions())
 
 
