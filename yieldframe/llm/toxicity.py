@@ -26,7 +26,7 @@ FOLDS = 3
 EPOCHS = 4
 THRESHOLD = 0.5
 
-NOISE = 0.05
+NOISE = 0.1
 """How strong a word's evidence must be, against chance in a sample of this size, to get a weight."""
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
