@@ -12,7 +12,7 @@ from yieldframe.functions.values import amount, is_late, month_end, value_code
 from yieldframe.operators import lookups, quality, reports, requests, stats
 from yieldframe.operators.consolidate import annual_totals, publishable_totals
 from yieldframe.operators.production import ingest, latest_amounts, latest_checked, union_lines
-from yieldframe.plans import store_views, stores
+from yieldframe.plans import examine, store_views, stores
 from yieldframe.schemas import ANNUAL_SCHEMA, REQUESTS_SCHEMA
 from yieldframe.sources import csv_io
 
@@ -178,3 +178,12 @@ def test_current_table_is_stored(spark, scratch):
     again = stores.CurrentTable(spark, f"{scratch}/stored-current")
     assert [(r.Value, r.versions) for r in again.current().collect()] == [(2, 2)]
     assert all("/current/data/" in name for name in again.current().inputFiles())
+
+
+def test_examination_reads_the_raw_lines_once(spark, scratch):
+    production = ingest(_frames(spark, [("Milk", 2023, "JAN", 1, "10"), ("Coffee", 2015, "YEAR", 2, "4")]))
+    production.write.parquet(f"{scratch}/raw-lines")
+    answers = examine.run(spark.read.parquet(f"{scratch}/raw-lines"), _states(spark, STATES), f"{scratch}/examined")
+    assert "raw-lines" not in answers._jdf.queryExecution().toString()
+    got = {r.question: r.answer for r in answers.collect()}
+    assert '10' in got[1] and '4' in got[2] and len(got) == 18

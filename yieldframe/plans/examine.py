@@ -5,6 +5,10 @@ saves the consolidated table. The answer is one row per question: its number,
 what it asks, how many rows the answer has and the answer's rows as JSON. Every
 answer but the consolidated table is at most one row per state; the
 consolidated table is written as CSV and summarized by its row count and total.
+
+The cleaned lines are stored first, one folder per commodity, with the few columns
+that questions use. The raw tables are read once, and a question reads only its
+own commodities.
 """
 
 from __future__ import annotations
@@ -82,6 +86,9 @@ def run(production: DataFrame, states: DataFrame, out: str) -> DataFrame:
 
     Returns one row per question, the last one for the consolidated table.
     """
+    lines = production.select("commodity", "Year", "Period", "State_ANSI", "Value")
+    lines.write.partitionBy("commodity").parquet(f"{out}/lines")
+    production = production.sparkSession.read.schema(lines.schema).parquet(f"{out}/lines")
     answers = [_answer(i, q, make(production, states)) for i, (q, make) in enumerate(QUESTIONS, start=1)]
     annual_path = f"{out}/annual"
     write_annual_csv(consolidate(production, states), annual_path)
