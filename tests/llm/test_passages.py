@@ -45,19 +45,22 @@ def test_repeated_passages(spark, length, seed):
     assert suffixes.repeated_passages(docs.limit(0)).collect() == []
 
 
-def slow_line_dedup(rows, run):
-    """Deletes runs whose first occurrence lies earlier and doesn't overlap them."""
+def slow_line_dedup(rows, run, words=50):
+    """Deletes runs whose first occurrence lies earlier and doesn't overlap them; shorter runs need many words."""
     order = sorted({(r[0] is not None, r[0] or 0, r[1] or "") for r in rows})
     first, kept = {}, {}
     for _, i, text in order:
         parts = text.split("\n")
         filled = [n for n, line in enumerate(parts) if line.strip()]
         gone = set()
-        for at in range(len(filled) - run + 1):
-            key = tuple(parts[n].strip() for n in filled[at : at + run])
-            doc, start = first.setdefault(key, ((i, text), at))
-            if doc != (i, text) or at >= start + run:
-                gone |= set(filled[at : at + run])
+        for size in range(1, run + 1):
+            for at in range(len(filled) - size + 1):
+                key = tuple(parts[n].strip() for n in filled[at : at + size])
+                if size < run and len(" ".join(key).split()) < words:
+                    continue
+                doc, start = first.setdefault(key, ((i, text), at))
+                if doc != (i, text) or at >= start + size:
+                    gone |= set(filled[at : at + size])
         kept[i, text] = "\n".join(line for n, line in enumerate(parts) if n not in gone)
     return [None if r[1] is None else kept[r[0] or 0, r[1]] for r in rows]
 
@@ -80,6 +83,22 @@ def test_line_dedup(spark):
     assert lines.drop_repeated_runs(docs.limit(0)).collect() == []
 
 
+def test_long_passages_on_few_lines(spark):
+    rng = random.Random(3)
+    line = lambda n: " ".join(f"w{rng.randrange(900)}" for _ in range(n))
+    blocks = [[line(n) for n in sizes] for sizes in [(50,), (49,), (125,), (30, 20), (30, 19), (1, 60), (60, 2), (70, 70)]]
+    rows = [(0, f"{blocks[0][0]}\n{blocks[0][0]}"), (1, blocks[2][0]), (2, f" {blocks[2][0]} ")]
+    for i in range(3, 60):
+        text = [line(3)]
+        for block in rng.sample(blocks, 2):
+            text += [*block, "", line(4)]
+        rows.append((i, "\n".join(text)))
+    made = lines.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    texts = dict(map(tuple, made.collect()))
+    assert (texts[0], texts[1], texts[2]) == (blocks[0][0], blocks[2][0], "")
+    assert [texts[i] for i, _ in rows] == slow_line_dedup(rows, 3)
+
+
 def slow_hits(text, items, window):
     words = decontaminate.words_of((text or "").encode())
     hit, names = set(), set()
