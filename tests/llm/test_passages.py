@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -45,6 +46,23 @@ def test_repeated_passages(spark, length, seed):
     assert suffixes.repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_passages_among_longer_partial_matches(spark):
+    """Many texts match one side of a shared passage further than the other copy does, but none has all of it."""
+    own = (f"o{n}" for n in itertools.count())
+    some = lambda n: list(itertools.islice(own, n))
+    texts = []
+    for _ in range(20):
+        passage = some(50)
+        for _ in range(2):
+            before, after = some(5), some(5)
+            texts.append([*before, *passage, *after])
+            for _ in range(12):
+                texts += [[*some(30), *passage[10:], *after, *some(9)], [*some(9), *before, *passage[:40], *some(30)]]
+    rows = [(i, " ".join(text), "x") for i, text in enumerate(texts)]
+    found = suffixes.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, at string").repartition(5))
+    assert sorted((r.id, r.n_words) for r in found.collect()) == slow_passages(rows, 50)
+
+
 def slow_line_dedup(rows, run, words=50):
     """Deletes runs whose first occurrence lies earlier and doesn't overlap them; shorter runs need many words."""
     order = sorted({(r[0] is not None, r[0] or 0, r[1] or "") for r in rows})

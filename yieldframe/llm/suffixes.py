@@ -1,24 +1,20 @@
-"""Passages that repeat anywhere in a corpus, by a sparse suffix array.
-
-A full suffix array holds every position of every text. This one keeps only the
-positions that the content selects (minimisers of short word runs): two equal
-passages select the same ones. The kept suffixes are sorted, each is compared
-with its neighbours, and matches are extended to the right and to the left. As
-the longest match to the right need not be the longest to the left, the same is
-done once more in the order of what stands before the positions.
+"""Passages that repeat anywhere in a corpus, by the suffixes that start with them.
+
+Two places share a passage of some length when the suffixes there have equal
+beginnings of that length. Comparing those of all positions would sort the whole
+corpus, so the content first selects a few positions (minimisers of short word
+runs): equal passages select the same ones. Only passages around a selected run
+that occurs twice can repeat, and all of those are compared, each with every
+other, by their hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from .decontaminate import merged_spans
 from .frames import arrow_type, map_rows, stored
@@ -27,10 +23,9 @@ WORDS = 50
 """Words that a passage needs at least."""
 
 SEED_WORDS = 16
-"""Words that a selected position is chosen by, and that its matches share at least."""
+"""Words that a selected position is chosen by."""
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_EDGE = -1
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
@@ -38,75 +33,31 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(w) for w in (text or b"").split()], np.uint64)
 
 
-def minimisers(words: np.ndarray, length: int = WORDS, seed: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """The selected positions and their seeds' hashes.
+def _mixed(columns: list[np.ndarray]) -> np.ndarray:
+    """One hash for each row of several columns of hashes."""
+    total = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        total = (total ^ column) * _MIX
+        total ^= total >> np.uint64(32)
+    return total
+
+
+def passages(words: np.ndarray, length: int = WORDS, seed: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every ``length`` consecutive words: the selected position, its seed's hash and the hash of them all.
 
-    Of all seeds that lie in ``length`` consecutive words, the one with the
-    smallest hash is selected, so every passage of that length has one.
+    Of all seeds that lie in the passage, the one with the smallest hash is selected.
     """
     if len(words) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    size = len(words) - seed + 1
-    hashes = np.zeros(size, np.uint64)
-    for i in range(seed):
-        hashes = (hashes ^ words[i : i + size]) * _MIX
-        hashes ^= hashes >> np.uint64(32)
-    span = length - seed + 1
-    chosen = []
-    for start in range(0, size - span + 1, 1 << 14):
-        part = np.lib.stride_tricks.sliding_window_view(hashes[start : start + (1 << 14) + span - 1], span)
-        chosen.append(np.unique(start + np.arange(len(part)) + part.argmin(axis=1)))
-    at = np.unique(np.concatenate(chosen))
-    return at, hashes[at].view(np.int64)
-
-
-def _shared(a: bytes, b: bytes) -> int:
-    """How many words two packed contexts have in common from their start."""
-    n = min(len(a), len(b)) // 4
-    different = np.frombuffer(a, "u4", n) != np.frombuffer(b, "u4", n)
-    return int(different.argmax()) if different.any() else n
-
-
-def _match(one: dict, other: dict, length: int) -> Iterator[tuple]:
-    """The passage around two neighbouring suffixes, in both documents, if it is long enough."""
-    if one["seed"] != other["seed"]:
-        return
-    before, after = _shared(one["before"], other["before"]), _shared(one["after"], other["after"])
-    if before + after >= length:
-        for row in (one, other):
-            yield row["id"], row["digest"], row["at"] - before, row["at"] + after, None
-
-
-def _neighbours(suffixes: DataFrame, order: list[str], length: int, schema: pa.Schema) -> DataFrame:
-    """Passages found by comparing each suffix with the next one in a global order.
-
-    A partition's first and last suffix come back too, for the comparison across
-    its borders; there are two of them per partition, however large the table is.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last = TaskContext.get().partitionId(), None
-        for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                place = (row["id"], row["digest"], row["at"])
-                if last is None:
-                    found.append((row["id"], row["digest"], _EDGE, part, row))
-                elif place == (last["id"], last["digest"], last["at"]):
-                    continue
-                else:
-                    found.extend(_match(last, row, length))
-                last = row
-            yield _batch(found, schema)
-        if last is not None:
-            yield _batch([(last["id"], last["digest"], _EDGE, part, last)], schema)
-
-    in_order = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.mapInArrow(run, from_arrow_schema(schema))
-
-
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[] for _ in schema]
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    size, count, span = len(words) - seed + 1, len(words) - length + 1, length - seed + 1
+    seeds = _mixed([words[i : i + size] for i in range(seed)])
+    at = np.empty(count, np.int64)
+    for start in range(0, count, 1 << 14):
+        part = np.lib.stride_tricks.sliding_window_view(seeds[start : start + (1 << 14) + span - 1], span)
+        at[start : start + len(part)] = start + np.arange(len(part)) + part.argmin(axis=1)
+    covering = [*range(0, length - seed, seed), length - seed]
+    whole = _mixed([seeds[i : i + count] for i in covering])
+    return at, seeds[at].view(np.int64), whole.view(np.int64)
 
 
 def repeated_passages(
@@ -122,59 +73,38 @@ def repeated_passages(
     """
     key = [("id", arrow_type(docs, id_col)), ("digest", pa.int64())]
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).cast("binary").alias("text"))
-    reach = length - seed
 
     def select(ids, digests, texts):
         for i, d, text in zip(ids, digests, texts):
-            at, hashes = minimisers(word_hashes(text), length, seed)
+            at, seeds, _ = passages(word_hashes(text), length, seed)
             if len(at):
-                yield i, d, at.tolist(), hashes.tolist()
-
-    chosen = pa.schema([*key, ("at", pa.list_(pa.int32())), ("seeds", pa.list_(pa.int64()))])
-    marks = stored(
-        map_rows(texts, select, chosen).select("id", "digest", F.explode(F.arrays_zip("at", "seeds")).alias("m")).select(
-            "id", "digest", F.col("m.at").alias("at"), F.col("m.seeds").alias("seed")
-        ),
-        "suffix-positions",
-    )
-    twice = stored(marks.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "suffix-shared")
-    places = marks.join(twice, "seed").groupBy("id", "digest").agg(F.collect_set("at").alias("places"))
-    places = stored(places, "suffix-places").select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "places")
-    found = texts.join(places, texts["id"].eqNullSafe(places["_id"]) & (texts["digest"] == places["_digest"]))
-
-    suffix = pa.schema([*key, ("at", pa.int32()), ("seed", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
-
-    def contexts(ids, digests, texts, places):
-        for i, d, text, at in zip(ids, digests, texts, places):
-            words = word_hashes(text)
-            short = (words >> np.uint64(32)).astype(">u4")
-            seeds = dict(zip(*(x.tolist() for x in minimisers(words, length, seed))))
-            for p in at:
-                yield i, d, p, seeds[p], short[max(0, p - reach) : p][::-1].tobytes(), short[p : p + length].tobytes()
-
-    suffixes = stored(map_rows(found.select("id", "digest", "text", "places"), contexts, suffix), "suffixes")
-    matches = pa.schema([*key, ("start", pa.int32()), ("end", pa.int32()), ("edge", pa.struct(list(suffix)))])
-    ties = ["id", "digest", "at"]
-    spans = []
-    for order in (["seed", "after", "before", *ties], ["seed", "before", "after", *ties]):
-        compared = stored(_neighbours(suffixes, order, length, matches), "suffix-matches")
-        edges = compared.where(F.col("start") == _EDGE).select("end", "edge").collect()
-        edges.sort(key=lambda r: (r["end"], *(_sortable(r["edge"][c]) for c in order)))
-        across = [m[:4] for a, b in zip(edges, edges[1:]) if a["end"] != b["end"] for m in _match(a["edge"], b["edge"], length)]
-        spans.append(compared.where(F.col("start") != _EDGE).drop("edge"))
-        spans.append(docs.sparkSession.createDataFrame(across, spans[0].schema))
-    union = spans[0].union(spans[1]).union(spans[2]).union(spans[3]).distinct()
-    gathered = union.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+                yield i, d, seeds[np.unique(at, return_index=True)[1]].tolist()
+
+    chosen = pa.schema([*key, ("seeds", pa.list_(pa.int64()))])
+    marks = stored(map_rows(texts, select, chosen).select("id", "digest", F.explode("seeds").alias("seed")), "passage-seeds")
+    twice = stored(marks.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "passage-shared")
+    shared = marks.join(twice, "seed").groupBy("id", "digest").agg(F.collect_set("seed").alias("seeds"))
+    shared = stored(shared, "passage-documents").select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "seeds")
+    found = texts.join(shared, texts["id"].eqNullSafe(shared["_id"]) & (texts["digest"] == shared["_digest"]))
+
+    def hash_passages(ids, digests, texts, shared):
+        for i, d, text, known in zip(ids, digests, texts, shared):
+            _, seeds, whole = passages(word_hashes(text), length, seed)
+            starts = np.flatnonzero(np.isin(seeds, known))
+            yield i, d, starts.tolist(), whole[starts].tolist()
+
+    hashed = pa.schema([*key, ("start", pa.list_(pa.int32())), ("passage", pa.list_(pa.int64()))])
+    packed = stored(map_rows(found.select("id", "digest", "text", "seeds"), hash_passages, hashed), "passage-hashes")
+    placed = packed.select("id", "digest", F.inline(F.arrays_zip("start", "passage")))
+    place = F.xxhash64("id", "digest", "start")
+    several = placed.groupBy("passage").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
+    repeats = placed.join(stored(several.select("passage"), "passage-repeats"), "passage")
+    gathered = repeats.groupBy("id", "digest").agg(F.collect_set("start").alias("starts"))
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def merge(ids, _, found):
-        for i, spans in zip(ids, found):
-            merged = merged_spans((s["start"], s["end"]) for s in spans)
+        for i, starts in zip(ids, found):
+            merged = merged_spans((start, start + length) for start in starts)
             yield i, sum(b - a for a, b in merged), [{"start": a, "end": b} for a, b in merged]
 
     return map_rows(gathered, merge, pa.schema([key[0], ("n_words", pa.int64()), ("spans", span)]))
-
-
-def _sortable(value) -> tuple:
-    """Nulls first, as Spark sorts them."""
-    return (value is not None, value)
