@@ -90,6 +90,18 @@ def test_minhash_groups(spark):
     assert abs(minhash.likeness(minhash.signature(a), minhash.signature(b)) - minhash.jaccard(a, b)) < 0.2
 
 
+def test_minhash_pairs_in_a_family_of_alike_texts(spark):
+    """Texts from one template are no near-duplicates of each other, but each has one copy that is."""
+    template, rows = [f"t{n}" for n in range(436)], []
+    for pair in range(200):
+        text = [*template, *(f"o{pair}_{n}" for n in range(20))]
+        rows += [(2 * pair + copy, " ".join([*text, *(f"e{pair}_{copy}_{n}" for n in range(44))])) for copy in range(2)]
+    texts = [t.encode() for _, t in rows]
+    assert minhash.jaccard(texts[0], texts[1]) > 0.8 > minhash.jaccard(texts[0], texts[2])
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.id: r.component_id for r in found} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def labelled_rows():
     """Made-up texts: a few rude words decide toxicity, symbols decide quality."""
     rng = random.Random(9)
