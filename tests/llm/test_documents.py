@@ -133,6 +133,18 @@ def test_classifiers_on_held_out_rows(spark):
     assert scores[None] == scores[900]
 
 
+def test_toxic_words_in_text_without_spaces():
+    """Made-up sentences of random characters; one made-up word somewhere in them decides."""
+    rng = random.Random(5)
+    some = lambda n: "".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(n))
+    rows = [(some(20) + ("\u6241\u6242" if i % 2 else "") + some(10), float(i % 2)) for i in range(400)]
+    seen = [(toxicity.features(t.encode()), [label]) for t, label in rows[:300]]
+    chain = toxicity.fit_chain(seen, 1)
+    assert np.mean([(chain.probabilities(t.encode())[0] > 0.5) == label for t, label in rows[300:]]) > 0.95
+    one, other = (set(toxicity.features(b"averyveryverylongword" + end).tolist()) for end in (b"a", b"b"))
+    assert one != other
+
+
 def test_classifiers_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -8,10 +8,12 @@ models learn how far the earlier ones can be trusted.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from .decontaminate import words_of
@@ -22,6 +24,9 @@ BITS = 20
 PREFIXES = (3, 4, 5, 6)
 """Bytes at the start of a word that are features besides the whole word."""
 
+PIECES = (2, 3)
+"""Characters of the overlapping pieces of runs beyond ASCII, as some scripts put no spaces between words."""
+
 FOLDS = 3
 EPOCHS = 4
 THRESHOLD = 0.5
@@ -32,10 +37,23 @@ NOISE = 0.1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+_BEYOND_ASCII = re.compile(rb"[\x80-\xff]+")
+
+
+def _long_words_and_pieces(words: list[bytes]) -> np.ndarray:
+    """Hashes of the words with more than 16 bytes, and of all pieces of runs beyond ASCII."""
+    found: set[bytes | str] = {w for w in words if len(w) > 16}
+    for run in {run for w in words if not w.isascii() for run in _BEYOND_ASCII.findall(w)}:
+        characters = run.decode("utf-8", "replace")
+        for n in PIECES:
+            found.update(characters[i : i + n] for i in range(len(characters) - n + 1))
+    return np.array([xxhash.xxh3_64_intdigest(x) for x in found], np.uint64)
+
+
 def features(text: bytes | None) -> np.ndarray:
-    """The hashed words and word beginnings that occur in a text, each once.
+    """The hashed words, word beginnings and pieces of runs beyond ASCII that occur in a text, each once.
 
-    Words longer than 16 bytes count by their first 16.
+    Words longer than 16 bytes count as a whole and by their first 16.
     """
     words = list(set(words_of(text)))
     if not words:
@@ -43,6 +61,7 @@ def features(text: bytes | None) -> np.ndarray:
     halves = np.array(words, "S16").view("<u8").reshape(-1, 2)
     keys = [(halves[:, 0] & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56) for n in PREFIXES]
     keys.append(halves[:, 0] ^ (halves[:, 1] + np.uint64(1)) * _MIX)
+    keys.append(_long_words_and_pieces(words))
     mixed = np.concatenate(keys)
     mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
     return np.unique(mixed >> np.uint64(64 - BITS)).astype(np.int64)
