@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, hosts, lines, quality, sharding, simhash, suffixes, toxicity
+from . import bpe, decontaminate, hosts, lines, quality, search, sharding, simhash, suffixes, templates, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +121,18 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that share passages of 50 or more words with another place, and where those are."""
     return suffixes.repeated_passages(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = search.search(search.build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and how many parts of it were site templates."""
+    pages = _table(spark, folder, "pages")
+    texts = templates.extract_texts(pages, "page_id", "url", "html")
+    return texts.select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"), "template_parts"
+    )
