@@ -11,7 +11,7 @@ import duckdb
 
 SOURCE_TABLES = (
     "milk_production", "cheese_production", "honey_production", "coffee_production",
-    "yogurt_production", "state_lookup", "dashboard_requests",
+    "yogurt_production", "state_lookup", "state_regions", "dashboard_requests",
 )
 
 

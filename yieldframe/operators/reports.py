@@ -271,3 +271,23 @@ def region_totals(annual: DataFrame, states: DataFrame, regions: DataFrame) -> D
         .groupBy("Region", "Year", "commodity")
         .agg(F.sum("total_production").alias("total_production"))
     )
+
+
+def totals_by_level(annual: DataFrame, states: DataFrame, regions: DataFrame) -> DataFrame:
+    """Totals of states, regions and the nation, each by year and by decade, in one pass.
+
+    ``start`` is the year or the decade's first one; rows without a Year stay together in
+    both spans. States without a region form one region without a name.
+    """
+    named = states.join(regions, "State_ANSI", "left").select("State", "Region")
+    rows = annual.join(lookup_side(named), "State", "left").withColumn("decade", (F.floor(F.col("Year") / 10) * 10).cast("int"))
+    levels = [[*place, time, "commodity"] for place in (["State"], ["Region"], []) for time in ("Year", "decade")]
+    is_in = lambda column: F.grouping(column) == 0
+    return rows.groupingSets(levels, "State", "Region", "Year", "decade", "commodity").agg(
+        F.when(is_in("State"), "state").when(is_in("Region"), "region").otherwise("nation").alias("level"),
+        F.when(is_in("Year"), "year").otherwise("decade").alias("span"),
+        F.sum("total_production").alias("total_production"),
+    ).select(
+        "level", "span", F.coalesce("State", "Region").alias("name"), F.coalesce("Year", "decade").alias("start"),
+        "commodity", "total_production",
+    )

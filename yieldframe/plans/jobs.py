@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.values import MARKERS_ZERO, is_late, ntz_literal
-from ..operators import anomaly, quality, reports, series, stats
+from ..operators import anomaly, names, quality, reports, series, stats, withheld
 from ..operators import dashboard as dash
 from ..operators import requests as requests_ops
 from ..operators.consolidate import annual_totals, publishable_totals
@@ -28,7 +28,7 @@ from ..operators.production import (
 from ..schemas import ANNUAL_COLUMNS, ANNUAL_SCHEMA
 from ..session import materialize, scratch_dir
 from ..sources import csv_io
-from . import examine, startup, store_views, stores
+from . import examine, sketches, startup, store_views, stores
 from ..sources.tables import (
     commodity_paths,
     read_commodity_tables,
@@ -62,6 +62,10 @@ def states_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_states(spark, states_path(folder))
 
 
+def regions_table(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("State_ANSI BIGINT, Region STRING").parquet(f"{folder.rstrip('/')}/state_regions.parquet")
+
+
 def requests_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_requests(spark, requests_path(folder))
 
@@ -593,8 +597,29 @@ def state_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Production per region, year and commodity; states without a region form one without a name."""
-    regions = spark.read.schema("State_ANSI BIGINT, Region STRING").parquet(f"{folder.rstrip('/')}/state_regions.parquet")
-    return reports.region_totals(annual_table(spark, folder), states_table(spark, folder), regions)
+    return reports.region_totals(annual_table(spark, folder), states_table(spark, folder), regions_table(spark, folder))
+
+
+def totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Production of every state, region and the nation, by year and by decade."""
+    return reports.totals_by_level(annual_table(spark, folder), states_table(spark, folder), regions_table(spark, folder))
+
+
+def withheld_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The probable amount of every withheld line."""
+    return withheld.withheld_estimates(production_table(spark, folder))
+
+
+def name_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged requests with misspelled names repaired, and the names that can't be."""
+    return names.repair_requests(requests_table(spark, folder), states_table(spark, folder))
+
+
+def sketch_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary per commodity and load year, then answer every range of load years from them."""
+    out = scratch_dir(spark, "summaries")
+    sketches.write_summaries(production_table(spark, folder), out)
+    return sketches.answer_ranges(spark, out)
 
 
 def dashboard_from_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from ..schemas import ANNUAL_COLUMNS, MONTHLY_COMMODITIES, PRODUCTION_SCHEMA
 _COMMIT_SCHEMA = "version BIGINT, high_water TIMESTAMP_NTZ"
 
 
-class _Committed:
+class Committed:
     """Versioned snapshots with commit records under one root folder.
 
     One writer works on a root at a time; it reads the last commit from storage
@@ -94,7 +94,7 @@ class IncrementalAnnual:
         states: DataFrame,
         monthly: Sequence[str] = MONTHLY_COMMODITIES,
     ):
-        self.store = _Committed(spark, root)
+        self.store = Committed(spark, root)
         self.states = states
         self.monthly = tuple(monthly)
 
@@ -149,8 +149,8 @@ class CurrentTable:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = _Committed(spark, root)
-        self.merged = _Committed(spark, f"{root.rstrip('/')}/current")
+        self.store = Committed(spark, root)
+        self.merged = Committed(spark, f"{root.rstrip('/')}/current")
 
     def _segments(self, version: int) -> DataFrame:
         schema = T.StructType([

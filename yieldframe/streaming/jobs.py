@@ -11,8 +11,10 @@ checkpoint folder, so a stopped job resumes where it left off:
   in time (before 1 January of Year + 2) and writes late lines to a side table.
 * :func:`start_monthly_totals` keeps national monthly milk and cheese totals
   from lines that arrive within a fixed time after their month ended.
+* :func:`start_current_totals` keeps consolidated totals in which only the latest
+  version of each line counts; a revision takes back what the line added before.
 
-Whether a line is on time depends only on the line, never on which batch it
+For the second and third job, whether a line is on time depends only on the line, never on which batch it
 arrived in, so the totals do not depend on batch boundaries. The aggregation
 state holds one row per group (bounded by states x years x commodities, or by
 months), and each micro-batch writes its changed groups to its own folder;
@@ -31,7 +33,8 @@ from ..functions.values import is_late, is_month, month_end
 from ..operators.consolidate import monthly_rule
 from ..operators.lookups import with_state_names
 from ..operators.production import clean_values, tag_lines
-from ..schemas import ANNUAL_KEY, MONTHLY_COMMODITIES, raw_schema
+from ..plans.stores import Committed
+from ..schemas import ANNUAL_COLUMNS, ANNUAL_KEY, MONTHLY_COMMODITIES, raw_schema
 
 # A line counts for its year's totals when it arrives before 1 January of
 # Year + ON_TIME_YEARS.
@@ -168,3 +171,74 @@ def read_latest(spark: SparkSession, sink: str, key: Sequence[str]) -> DataFrame
     values = [c for c in updates.columns if c not in (*key, "batch")]
     latest = updates.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+_CURRENT_TOTALS = "State STRING, Year INT, commodity STRING, lines BIGINT, amounts BIGINT, total BIGINT"
+
+
+def _moved_amounts(changed: DataFrame, states: DataFrame) -> DataFrame:
+    """What each group gains and loses through the lines that a batch changed.
+
+    ``versions`` holds all versions of a line with the time of the batch that brought
+    them, ``now`` the time of this batch. Versions from other batches tell what counted
+    before.
+    """
+    before = F.filter("versions", lambda v: v["arrived"] != F.col("now"))
+    side = lambda versions, sign: F.struct(F.array_max(versions).alias("line"), F.lit(sign).alias("sign"))
+    moved = changed.select("commodity", F.inline(F.array(side(F.col("versions"), 1), side(before, -1)))).where("line.counts")
+    lines = moved.select("commodity", "line.State_ANSI", "line.Year", "line.Value", "sign")
+    return with_state_names(lines, states).groupBy(*ANNUAL_KEY).agg(
+        F.sum("sign").alias("lines"),
+        F.sum(F.when(F.col("Value").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
+        F.coalesce(F.sum(F.col("sign") * F.col("Value")), F.lit(0)).alias("total"),
+    )
+
+
+def start_current_totals(
+    lines: DataFrame,
+    states: DataFrame,
+    sink: str,
+    checkpoint: str,
+    monthly: Sequence[str] = MONTHLY_COMMODITIES,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the consolidated totals of every line's latest version; no line is too late.
+
+    The stream's state holds the versions of each line, of which there are few. Each
+    batch is reduced to what its lines add and take back per group, and this is merged
+    into the stored totals. They are small, are written anew after every batch and carry
+    the batch's number, so a batch that runs twice counts once. Read them with
+    :func:`read_current_totals`.
+    """
+    version = F.struct(
+        "loaded_at", "arrived", "Year", "State_ANSI", "Value",
+        F.coalesce(monthly_rule(monthly), F.lit(False)).alias("counts"),
+    )
+    arrived = lines.withColumn("arrived", F.current_timestamp())
+    held = arrived.groupBy("commodity", "record_id").agg(F.collect_set(version).alias("versions"))
+    store = Committed(lines.sparkSession, sink)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        version, _ = store.last_commit()
+        if version > batch_id:
+            return
+        moved = _moved_amounts(batch, states)
+        stored = moved if version == 0 else moved.unionByName(store.snapshot(version))
+        sums = [F.sum(c).alias(c) for c in ("lines", "amounts", "total")]
+        store.commit(stored.groupBy(*ANNUAL_KEY).agg(*sums).where("lines > 0").coalesce(1), batch_id + 1, None)
+
+    return _trigger(
+        held.withColumn("now", F.current_timestamp())
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(merge),
+        available_now,
+    ).start()
+
+
+def read_current_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The totals after the last batch; NULL where a group has no amount."""
+    store = Committed(spark, sink)
+    version, _ = store.last_commit()
+    totals = store.snapshot(version) if version else spark.createDataFrame([], _CURRENT_TOTALS)
+    return totals.withColumn("total_production", F.when(F.col("amounts") > 0, F.col("total"))).select(*ANNUAL_COLUMNS)
