@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.values import MARKERS_ZERO, is_late, ntz_literal
-from ..operators import anomaly, names, quality, reports, series, stats, withheld
+from ..operators import anomaly, breaks, names, quality, reconcile, reports, series, stats, withheld
 from ..operators import dashboard as dash
 from ..operators import requests as requests_ops
 from ..operators.consolidate import annual_totals, publishable_totals
@@ -628,3 +628,20 @@ def dashboard_from_store(spark: SparkSession, folder: str) -> DataFrame:
     initial = store_views.Choice("initial", ("CALIFORNIA", "WISCONSIN", "NEW YORK"), ("Yogurt", "Honey"), 2000, None)
     user = store_views.Choice("user", ("WESTMARCH", "UPPER WELD"), ("Milk", "Cheese"), 1990, 2015)
     return store_views.views(annual, initial).union(store_views.views(annual, user))
+
+
+def production_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state's production history in periods of steady growth or decline."""
+    return breaks.production_breaks(annual_table(spark, folder))
+
+
+def forecasts_that_add_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's production of states, regions and the nation, in agreement."""
+    return reconcile.forecasts_that_add_up(
+        annual_table(spark, folder), states_table(spark, folder), regions_table(spark, folder)
+    )
+
+
+def request_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The names that at least one in a hundred requests selects together."""
+    return requests_ops.frequent_selections(requests_table(spark, folder))
