@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from yieldframe.llm import decontaminate, lines, suffixes
+from yieldframe.llm import decontaminate, frames, lines, suffixes
 
 
 def slow_passages(rows, length):
@@ -83,7 +83,9 @@ def slow_line_dedup(rows, run, words=50):
     return [None if r[1] is None else kept[r[0] or 0, r[1]] for r in rows]
 
 
-def test_line_dedup(spark):
+@pytest.mark.parametrize("filter_words", [1, frames.FILTER_WORDS])
+def test_line_dedup(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(frames, "FILTER_WORDS", filter_words)  # one word is full of false matches
     rng = random.Random(8)
     rows = [(900, None, 1), (901, "", 2), (902, "a\na\na\na\na\na\na\n", 3), (903, "\n\n\n\n", 4)]
     blocks = [[f"block {b} line {n}" for n in range(rng.randrange(2, 7))] for b in range(8)]
@@ -93,7 +95,7 @@ def test_line_dedup(spark):
             text += [*block, "", f"  {rng.randrange(30)} "]
         rows.append((i, "\n".join(text), i))
     rows.append(rows[30])
-    docs = spark.createDataFrame(rows, "doc_id long, text string, starts long").repartition(4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _repeats long").repartition(4)
     made = lines.drop_repeated_runs(docs)
     assert made.columns == docs.columns
     expected = [(r[0], text, r[2]) for r, text in zip(rows, slow_line_dedup(rows, 3))]

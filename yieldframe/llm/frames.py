@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -13,6 +13,9 @@ from ..session import scratch_dir
 
 ROWS_AT_A_TIME = 256
 
+FILTER_WORDS = 1 << 20
+"""Words of 64 bits in the filter that tells rows a join can't touch; it has so many rows at most."""
+
 
 def keyed_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The id and the UTF-8 bytes of the text; every other column is left behind."""
@@ -93,3 +96,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def apart(df: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose 64-bit ``key`` is surely not in ``keys``, and all others.
+
+    Joins of long texts with a few keys need to shuffle only the second part. Each key
+    sets one bit in a filter of bounded size, which every task gets. Keys that share a
+    bit only put more rows into the second part.
+    """
+    word = lambda k: F.pmod(F.shiftright(k, 6), F.lit(FILTER_WORDS))
+    bit = lambda k: F.call_function("shiftleft", F.lit(1).cast("long"), k.bitwiseAND(F.lit(63)).cast("int"))
+    (only,) = keys.columns
+    bits = stored(keys.groupBy(word(F.col(only)).alias("_word")).agg(F.bit_or(bit(F.col(only))).alias("_bits")), "key-filter")
+    marked = df.join(F.broadcast(bits), word(key) == bits["_word"], "left")
+    found = F.coalesce(bits["_bits"].bitwiseAND(bit(key)) != 0, F.lit(False))
+    part = lambda rows: marked.where(rows).select(*[df[c] for c in df.columns])
+    return part(~found), part(found)

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import arrow_type, map_rows, rewrite_text, stored
+from .frames import apart, arrow_type, map_rows, rewrite_text, stored
 
 RUN = 3
 """Lines that must repeat together to be deleted."""
@@ -116,7 +116,9 @@ def drop_repeated_runs(
     texts without repeats stay as they are to the byte, and all columns are kept.
     """
     repeats = stored(repeated_runs(docs, id_col, text_col, run, words), "line-repeats")
-    repeats = repeats.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("repeats").alias("_repeats"))
-    same = docs[id_col].eqNullSafe(repeats["_id"]) & (F.xxhash64(docs[text_col]) == repeats["_digest"])
-    marked = docs.join(repeats, same, "left").select(*[docs[c] for c in docs.columns], "_repeats")
-    return rewrite_text(marked, text_col, without_runs)
+    key = lambda i, digest: F.xxhash64(i, digest)
+    clean, others = apart(docs, key(docs[id_col], F.xxhash64(docs[text_col])), repeats.select(key("id", "digest").alias("key")))
+    same = others[id_col].eqNullSafe(repeats["id"]) & (F.xxhash64(others[text_col]) == repeats["digest"])
+    unused = "_" * (1 + max(map(len, docs.columns)))
+    marked = others.join(repeats, same, "left").select(*[others[c] for c in docs.columns], repeats["repeats"].alias(unused))
+    return clean.union(rewrite_text(marked, text_col, without_runs))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .frames import arrow_type, keyed_bytes, map_rows, stored
+from .frames import apart, arrow_type, keyed_bytes, map_rows, stored
 
 SEED = 42
 BITS = 64
@@ -159,6 +159,6 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     is_first = F.col("id").eqNullSafe(F.col("component_id"))
     copies = near_duplicates(docs, id_col, text_col, **how).groupBy("id").agg(F.max(is_first).alias("stays"))
-    # Copies are fewer than documents, so they are what the texts are joined with.
     gone = stored(copies.where("not stays").select(F.col("id").alias("_gone_id")), "simhash-copies")
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone_id"]), "left_anti")
+    others, maybe = apart(docs, F.xxhash64(docs[id_col]), gone.select(F.xxhash64("_gone_id").alias("key")))
+    return others.union(maybe.join(gone, maybe[id_col].eqNullSafe(gone["_gone_id"]), "left_anti"))
