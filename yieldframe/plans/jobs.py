@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.values import MARKERS_ZERO, is_late, ntz_literal
-from ..operators import anomaly, breaks, names, quality, reconcile, reports, series, stats, withheld
+from ..operators import anomaly, breaks, dependencies, names, quality, reconcile, reports, series, stats, withheld
 from ..operators import dashboard as dash
 from ..operators import requests as requests_ops
 from ..operators.consolidate import annual_totals, publishable_totals
@@ -645,3 +645,8 @@ def forecasts_that_add_up(spark: SparkSession, folder: str) -> DataFrame:
 def request_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """The names that at least one in a hundred requests selects together."""
     return requests_ops.frequent_selections(requests_table(spark, folder))
+
+
+def column_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of each commodity table decide another one, to propose validation rules."""
+    return dependencies.column_rules(spark, read_commodity_tables(spark, commodity_paths(folder)))
