@@ -12,8 +12,9 @@ from yieldframe.functions.values import amount, value_code
 from yieldframe.operators import dashboard as dash
 from yieldframe.operators import quality, reports
 from yieldframe.operators.consolidate import annual_totals, consolidate
-from yieldframe.operators.production import clean_values, current_lines, ingest, union_lines, validate_lines
+from yieldframe.operators.production import clean_values, current_lines, ingest, union_lines, with_reason
 from yieldframe.plans.stores import CurrentTable, IncrementalAnnual
+from yieldframe.plans import stores
 from yieldframe.schemas import STATES_SCHEMA, raw_schema
 from yieldframe.sources import csv_io
 
@@ -192,9 +193,21 @@ def test_validation_reports_the_first_failed_rule(spark):
         ("Milk", None, "apr", None, None), ("Milk", 2020, " APR", 1, "1"), ("Milk", 2020, "APR", 99, "1"),
         ("Milk", 2020, "APR", 1, "1", 1, T0, "State"), ("Milk", 2020, "APR", 1, "  "), ("Milk", 2020, "APR", 1, " (D)"),
     ])
-    valid, quarantined = validate_lines(union_lines(frames), _states(spark, [("A", 1)]))
-    assert sorted(r.reason for r in quarantined.collect()) == sorted(["year", "period", "state", "geo", "value"])
-    assert valid.count() == 1
+    checked = with_reason(union_lines(frames), _states(spark, [("A", 1)])).collect()
+    assert sorted(str(r.reason) for r in checked) == sorted(["year", "period", "state", "geo", "value", "None"])
+
+
+def test_validated_tables_hold_every_line_once(spark, scratch):
+    raw = union_lines(_frames(spark, [
+        ("Milk", 2020, "APR", 1, " (D)"), ("Milk", 2020, "APR", 1, " (D)"), ("Milk", 2020, "apr", 1, "1,000"),
+        ("Honey", None, "YEAR", 1, "5"), ("Honey", 2020, "YEAR", 1, "5"),
+    ]))
+    stores.write_validated(raw, _states(spark, [("A", 1)]), f"{scratch}/validated")
+    valid, faulty = (stores.read_validated(spark, f"{scratch}/validated", t) for t in ("production", "quarantine"))
+    assert sorted(r.commodity for r in valid.collect()) == ["Honey", "Milk", "Milk"]
+    assert {(r.commodity, r.reason) for r in faulty.collect()} == {("Honey", "year"), ("Milk", "period")}
+    both = valid.union(faulty).drop("reason")
+    assert both.exceptAll(raw).isEmpty() and raw.exceptAll(both).isEmpty()
 
 
 def test_median_of_every_group(spark):

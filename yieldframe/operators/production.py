@@ -83,16 +83,6 @@ def with_reason(raw: DataFrame, states: DataFrame) -> DataFrame:
     return flagged.select(*raw.columns, reason.alias("reason"))
 
 
-def validate_lines(raw: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines by :func:`with_reason` into valid ones and quarantined ones with a reason."""
-    checked = with_reason(raw, states)
-    valid = checked.where(F.col("reason").isNull()).select(*raw.columns)
-    quarantined = checked.where(F.col("reason").isNotNull()).select(
-        "commodity", "record_id", "loaded_at", "reason",
-    )
-    return valid, quarantined
-
-
 def distinct_versions(production: DataFrame) -> DataFrame:
     """One row per commodity, record_id and loaded_at.
 

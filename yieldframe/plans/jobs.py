@@ -23,7 +23,6 @@ from ..operators.production import (
     latest_checked,
     marker_amounts,
     union_lines,
-    with_reason,
 )
 from ..schemas import ANNUAL_COLUMNS, ANNUAL_SCHEMA
 from ..session import materialize, scratch_dir
@@ -488,12 +487,9 @@ def export_detail_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_production(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid lines to a production table and failing lines to a quarantine."""
-    checked = with_reason(raw_lines(spark, folder), states_table(spark, folder))
     out = scratch_dir(spark, "validated")
-    place = F.when(F.col("reason").isNull(), "production").otherwise("quarantine")
-    checked.withColumn("table", place).write.partitionBy("table", "commodity").parquet(out)
-    written = spark.read.schema(checked.schema.add("table", "string")).parquet(out)
-    return written.where("table = 'quarantine'").select("commodity", "record_id", "loaded_at", "reason")
+    stores.write_validated(raw_lines(spark, folder), states_table(spark, folder), out)
+    return stores.read_validated(spark, out, "quarantine").select("commodity", "record_id", "loaded_at", "reason")
 
 
 def publish_annual(spark: SparkSession, folder: str) -> DataFrame:

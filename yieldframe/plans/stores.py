@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from ..functions.values import ntz_literal
 from ..operators.consolidate import annual_totals, merge_annual
-from ..operators.production import current_lines, new_versions
-from ..schemas import ANNUAL_COLUMNS, MONTHLY_COMMODITIES, PRODUCTION_SCHEMA
+from ..operators.production import current_lines, new_versions, with_reason
+from ..schemas import ANNUAL_COLUMNS, MONTHLY_COMMODITIES, PRODUCTION_SCHEMA, RAW_COLUMNS
 
 _COMMIT_SCHEMA = "version BIGINT, high_water TIMESTAMP_NTZ"
 
@@ -191,6 +191,19 @@ class CurrentTable:
         return current_lines(self.versions())
 
 
+def write_validated(raw: DataFrame, states: DataFrame, path: str) -> None:
+    """Write every raw line, in one pass, to the table ``production`` or, with its reason, to ``quarantine``."""
+    place = F.when(F.col("reason").isNull(), "production").otherwise("quarantine")
+    with_reason(raw, states).withColumn("table", place).write.partitionBy("table", "commodity").parquet(path)
+
+
+def read_validated(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The raw lines of one of the tables that :func:`write_validated` wrote."""
+    fields = [f if f.name != "Value" else T.StructField("Value", T.StringType()) for f in PRODUCTION_SCHEMA.fields if f.name in RAW_COLUMNS]
+    schema = T.StructType([*fields, T.StructField("reason", T.StringType()), T.StructField("table", T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("table") == table).select(*RAW_COLUMNS, "reason")
+
+
 def load_cutoffs(production: DataFrame, years: int = 10) -> list[dt.datetime]:
     """Load boundaries every ``years`` calendar years of loaded_at, plus the last load.
 

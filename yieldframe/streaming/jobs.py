@@ -17,8 +17,9 @@ checkpoint folder, so a stopped job resumes where it left off:
 For the second and third job, whether a line is on time depends only on the line, never on which batch it
 arrived in, so the totals do not depend on batch boundaries. The aggregation
 state holds one row per group (bounded by states x years x commodities, or by
-months), and each micro-batch writes its changed groups to its own folder;
-rerunning a batch after a failure rewrites the same folder.
+months). After each micro-batch its changed groups are merged into the stored totals,
+which are as small; they carry the batch's number, so a batch that runs again after a
+failure changes nothing, and readers open one snapshot however many batches there were.
 """
 
 from __future__ import annotations
@@ -94,9 +95,19 @@ def on_time_for_month(days: int = MONTH_CLOSE_DAYS):
     return F.col("Year").isNotNull() & is_month("Period") & (F.col("loaded_at") < close)
 
 
-def _versioned_sink(folder: str):
+def _merged_sink(spark: SparkSession, folder: str, key: Sequence[str]):
+    """Keep the latest row of every ``key`` in one stored table."""
+    store = Committed(spark, folder)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        version, _ = store.last_commit()
+        if version > batch_id:
+            return
+        if version:
+            values = F.struct(*[c for c in batch.columns if c not in key])
+            rows = batch.withColumn("_new", F.lit(1)).unionByName(store.snapshot(version).withColumn("_new", F.lit(0)))
+            batch = rows.groupBy(*key).agg(F.max_by(values, "_new").alias("_row")).select(*key, "_row.*")
+        store.commit(batch.coalesce(1), batch_id + 1, None)
 
     return write
 
@@ -125,7 +136,7 @@ def start_annual_totals(
     totals_query = _trigger(
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/totals")
-        .foreachBatch(_versioned_sink(sink)),
+        .foreachBatch(_merged_sink(lines.sparkSession, sink, ANNUAL_KEY)),
         available_now,
     ).start()
     late = lines.where(~F.coalesce(on_time, F.lit(False)))
@@ -153,24 +164,23 @@ def start_monthly_totals(
     :func:`read_latest`.
     """
     counted = lines.where(F.col("commodity").isin(*commodities) & on_time_for_month(close_days))
-    totals = counted.groupBy("commodity", "Year", "Period").agg(
+    key = ("commodity", "Year", "Period")
+    totals = counted.groupBy(*key).agg(
         F.sum("Value").alias("total_production"),
         F.count(F.lit(1)).alias("lines"),
     )
     return _trigger(
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_versioned_sink(sink)),
+        .foreachBatch(_merged_sink(lines.sparkSession, sink, key)),
         available_now,
     ).start()
 
 
-def read_latest(spark: SparkSession, sink: str, key: Sequence[str]) -> DataFrame:
-    """The current totals: for every key, the row of the latest batch that changed it."""
-    updates = spark.read.parquet(sink)
-    values = [c for c in updates.columns if c not in (*key, "batch")]
-    latest = updates.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+def read_latest(spark: SparkSession, sink: str) -> DataFrame:
+    """The totals after the last batch."""
+    store = Committed(spark, sink)
+    return store.snapshot(store.last_commit()[0])
 
 
 _CURRENT_TOTALS = "State STRING, Year INT, commodity STRING, lines BIGINT, amounts BIGINT, total BIGINT"
