@@ -72,8 +72,11 @@ class Committed:
         partition_by: Sequence[str] = (),
     ) -> None:
         frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self._snapshot_path(version))
-        record = self.spark.createDataFrame([(version, high_water)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").parquet(self._commit_path(version))
+        mark = F.lit(None) if high_water is None else ntz_literal(high_water)
+        record = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version).cast("bigint").alias("version"), mark.cast("timestamp_ntz").alias("high_water")
+        )
+        record.write.mode("overwrite").parquet(self._commit_path(version))
         self._last = (version, high_water)
 
 

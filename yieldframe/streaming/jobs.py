@@ -107,7 +107,8 @@ def _merged_sink(spark: SparkSession, folder: str, key: Sequence[str]):
             values = F.struct(*[c for c in batch.columns if c not in key])
             rows = batch.withColumn("_new", F.lit(1)).unionByName(store.snapshot(version).withColumn("_new", F.lit(0)))
             batch = rows.groupBy(*key).agg(F.max_by(values, "_new").alias("_row")).select(*key, "_row.*")
-        store.commit(batch.coalesce(1), batch_id + 1, None)
+        # One small file; the shuffle leaves the stream's own work spread over its tasks.
+        store.commit(batch.repartition(1), batch_id + 1, None)
 
     return write
 
@@ -235,7 +236,7 @@ def start_current_totals(
         moved = _moved_amounts(batch, states)
         stored = moved if version == 0 else moved.unionByName(store.snapshot(version))
         sums = [F.sum(c).alias(c) for c in ("lines", "amounts", "total")]
-        store.commit(stored.groupBy(*ANNUAL_KEY).agg(*sums).where("lines > 0").coalesce(1), batch_id + 1, None)
+        store.commit(stored.groupBy(*ANNUAL_KEY).agg(*sums).where("lines > 0").repartition(1), batch_id + 1, None)
 
     return _trigger(
         held.withColumn("now", F.current_timestamp())
