@@ -5,8 +5,8 @@ to look before a token is final: the pattern that splits a text into pieces
 needs ``PATTERN_LOOKAHEAD`` characters, and within a piece the merge list itself
 has a sufficient lookahead, which :func:`merge_lookahead` computes. So tokens
 leave as soon as they are stable, and memory doesn't grow with the text or with
-the longest piece. Segments that end where a piece ends go to tiktoken as they
-are; a piece longer than a segment is merged here, window by window.
+the longest piece. Most pieces are words that come again and again, so the tokens
+of short pieces are kept in a cache of bounded size.
 """
 
 from __future__ import annotations
@@ -14,12 +14,11 @@ from __future__ import annotations
 import codecs
 import json
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 import regex
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +33,12 @@ PATTERN_LOOKAHEAD = 3
 SEGMENT = 1 << 16
 """Characters that are split into pieces at once."""
 
+CACHED_PIECES = 1 << 18
+"""Pieces whose tokens are kept; when there are more, the cache starts anew."""
+
+CACHED_LENGTH = 32
+"""Characters of the longest piece that is kept."""
+
 NO_MERGE = 1 << 62
 
 
@@ -112,13 +117,31 @@ def _packed(ids: Iterable[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+class _Pieces(dict):
+    """The packed ids of pieces, made when they are first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Turns texts into ids, packed as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        ranks = {b: i for i, b in vocabulary.bytes_of.items() if i not in vocabulary.added.values()}
-        self.whole = tiktoken.Encoding("whole", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = _Pieces(lambda piece: b"".join(self._stable(iter([piece.encode()]))))
+
+    def _whole(self, text: str) -> bytes:
+        """Ids of a text that ends where a piece ends."""
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
     def _stable(self, chunks: Iterator[bytes]) -> Iterator[bytes]:
         """Tokens of one piece that comes in chunks, each as soon as nothing can change it."""
@@ -145,13 +168,13 @@ class Encoder:
         start = 0
         while len(text) - start > SEGMENT:
             if end := _last_border(text, start):
-                yield _packed(self.whole.encode_ordinary(text[start:end]))
+                yield self._whole(text[start:end])
             else:
                 end = PIECES.match(text, start).end()
                 cuts = range(start, end, SEGMENT)
                 yield from self._stable(text[at : min(at + SEGMENT, end)].encode() for at in cuts)
             start = end
-        yield _packed(self.whole.encode_ordinary(text[start:]))
+        yield self._whole(text[start:])
 
     def encode(self, text: str | None) -> Iterator[bytes]:
         """Packed ids of a text, part by part. Added tokens are found first, as whole strings."""
