@@ -66,7 +66,7 @@ def assign_shards(
     placed = summed.join(F.broadcast(offsets), "part").select(
         *order,
         (F.col("row") + F.col("rows_before")).alias("row"),
-        F.least(F.lit(shards - 1), F.floor(middle * shards / (2 * F.col("all_bytes")))).cast("int").alias("shard"),
+        F.least(F.lit(shards - 1), F.floor(middle / (2 * F.col("all_bytes")) * shards)).cast("int").alias("shard"),
     )
     first = placed.groupBy("shard").agg(F.min("row").alias("first_row"))
     return placed.join(F.broadcast(first), "shard").select(*order, "shard", (F.col("row") - F.col("first_row")).alias("slot"))
