@@ -9,8 +9,12 @@ from .frames import stored
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    """Each edge's ``a`` beside the lowest node that ``a`` or its neighbours ``b`` hold."""
-    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    """Each edge's ``a`` beside the lowest node that ``a`` or its neighbours ``b`` hold.
+
+    The lowest nodes are stored first: Spark splits a hot key in a join with a
+    table, but not in a join with an aggregate on the same key.
+    """
+    low = stored(edges.groupBy("a").agg(F.min("b").alias("low")), "components-low")
     return edges.join(low.select("a", F.least("a", "low").alias("low")), "a")
 
 
@@ -18,7 +22,7 @@ def _towards_low(edges: DataFrame) -> DataFrame:
     """One round: larger neighbours, then smaller ones, move to the lowest node they see."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     larger = _lowest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-    smaller = _lowest(larger)
+    smaller = _lowest(stored(larger, "components-larger"))
     moved = smaller.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
     return moved.union(smaller.select("a", F.col("low").alias("b"))).distinct()
 
@@ -29,9 +33,10 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns, the ends of an undirected edge. Nodes are numbers
     or strings without nulls; edges of a node to itself, repeated edges and the
     order of the ends don't matter. The lowest node of each component is no
-    ``node`` of its own row, nor is one that only has an edge to itself. Each round of alternating star contractions stores its edges; the
-    number of rounds grows with the logarithm of the longest path, and the only
-    thing that the driver sees is a count and a checksum per round.
+    ``node`` of its own row, nor is one that only has an edge to itself. Each round
+    of alternating star contractions stores its edges; the number of rounds grows
+    with the logarithm of the longest path, and the only thing that the driver sees
+    is a count and a checksum per round.
     """
     a, b = edges.columns
     now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct()
