@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from yieldframe.llm import hosts, minhash, quality, sharding, toxicity
+from yieldframe.llm import hosts, labelled, minhash, quality, sharding, toxicity
 from yieldframe.llm.queries import URL_RULES
 
 
@@ -59,17 +59,41 @@ def test_trust_matches_a_matrix(spark):
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 3), ("d", "c", 1)]
     frame = spark.createDataFrame(links, "source string, target string, links long")
     seeds = spark.createDataFrame([("a", 1.0, 0.0), ("c", 0.0, 1.0)], "host string, trust double, distrust double")
-    got = {r.host: (r.trust, r.distrust) for r in hosts.spread(frame, seeds, rounds=5).collect()}
+    got = {r.host: (r.trust, r.distrust) for r in hosts.spread(frame, seeds, tolerance=1e-4).collect()}
     names = "abcd"
     step = np.zeros((4, 4))
     for s, t, n in links:
         step[names.index(t), names.index(s)] = n
     for column, matrix, start in ((0, step, [1, 0, 0, 0]), (1, step.T, [0, 0, 1, 0])):
         moves = matrix / np.maximum(matrix.sum(axis=0), 1)
-        rank = first = 0.15 * np.array(start, float)
-        for _ in range(5):
-            rank = 0.85 * moves @ rank + first
-        assert [got.get(n, (0, 0))[column] for n in names] == pytest.approx(rank.tolist())
+        rank = np.linalg.solve(np.eye(4) - 0.85 * moves, 0.15 * np.array(start, float))
+        assert [got.get(n, (0, 0))[column] for n in names] == pytest.approx(rank.tolist(), abs=1e-4)
+
+
+def test_distrust_reaches_far_hosts_and_all_levels_of_a_domain(spark):
+    """Ten links lead from the first host to a blocked one; a deep subdomain has only its domain in common with another."""
+    link = lambda host: f'<a href="https://{host}/">x</a>'
+    rows = [(n, f"https://h{n}.org/", link(f"h{n + 1}.org")) for n in range(9)] + [(9, "https://h9.org/", link("bad.net"))]
+    rows += [(20, "https://bad.net/es/", ""), (21, "https://a.b.c.kin.org/", ""), (22, "https://d.kin.org/", link("bad.net"))]
+    rows += [(23, "https://e..org/", ""), (24, f"https://{'x.' * 5000}org/", "")]
+    judged = hosts.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), URL_RULES).collect()
+    assert {r.id for r in judged if r.verdict == "allow"} == {23, 24}
+
+
+def test_training_sample_is_bounded(spark):
+    """Repeated ids and long texts don't enlarge what reaches the driver."""
+    docs = spark.createDataFrame([(i % 5, f"text {i}") for i in range(100)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 5, i % 2, None) for i in range(20)], "doc_id long, good int, label_id int")
+    features = lambda text: (np.arange(10), np.ones(10))
+    sample = lambda **bounds: labelled.training_sample(docs, labels, ["good"], features, **bounds)
+    assert [len(sample()), len(sample(rows=1)), len(sample(size=200)), len(sample(size=79))] == [5, 1, 2, 0]
+    assert all(known == [1.0] for *_, known in sample())
+
+
+def test_quality_sees_whole_words():
+    one, other = (set(quality.features(b"averyveryverylong" + end)[0].tolist()) for end in (b"ending", b"endingending"))
+    whole = lambda text: next(b for i, b in enumerate(quality._found(text)) if i == 1).tolist()
+    assert one != other and whole(b"averyveryverylonga") != whole(b"averyveryverylongb")
 
 
 def test_minhash_groups(spark):

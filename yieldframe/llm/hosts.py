@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from .frames import stored
 
 DAMPING = 0.85
-ROUNDS = 8
-"""Steps along the links; what lies further away gets under a third of the weight together."""
+TOLERANCE = 0.01
+"""Trust and distrust spread until no more than this share of the seeds' weight is still on its way."""
+
+LONGEST_NAME = 253
+"""Characters of the longest domain name; what is longer has no domain above it."""
 
 
 @dataclass(frozen=True)
@@ -64,15 +67,19 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """Links between different hosts: ``source``, ``target`` and how many there are.
 
     Besides the pages' own links, every host is linked with the domain above it,
-    in both directions, since one owner answers for both.
+    that one with the next, and so on up to two labels, in both directions, since
+    one owner answers for all of them.
     """
     source = host_of(url_col)
     hrefs = F.regexp_extract_all(html_col, F.lit(r"""(?i)href\s*=\s*["']?([a-z]+://[^"'\s>]+)"""), 1)
     linked = pages.select(source.alias("source"), F.explode(hrefs).alias("href")).select("source", host_of("href").alias("target"))
     links = linked.groupBy("source", "target").agg(F.count("*").alias("links"))
     hosts = pages.select(source.alias("host")).union(links.select("target")).distinct()
-    above = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
-    family = hosts.select("host", above.alias("above")).where("above <> ''").distinct()
+    labels = F.split("host", r"\.")
+    level = F.explode(F.sequence(F.lit(1), F.size(labels) - 2)).alias("level")
+    named = hosts.where((F.length("host") <= LONGEST_NAME) & (F.size(labels) > 2) & ~F.array_contains(labels, "")).select(labels.alias("labels"), level)
+    domain = lambda at: F.array_join(F.slice("labels", at, F.size("labels")), ".")
+    family = named.select(domain(F.col("level")).alias("host"), domain(F.col("level") + 1).alias("above")).distinct()
     one = F.lit(1).cast("long")
     kin = family.select("host", "above", one).union(family.select("above", "host", one))
     return (
@@ -81,29 +88,31 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     )
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of trust and distrust: ``host``, ``trust`` and ``distrust``.
 
     ``seeds`` has a ``host`` and its starting ``trust`` and ``distrust``. Trust
-    moves from the source of a link to its target, distrust the other way. Hosts
-    that nothing reaches are left out.
+    moves from the source of a link to its target, distrust the other way. Each
+    step carries on what the last one moved, which shrinks by ``damping`` at least,
+    until it is at most ``tolerance`` of what the seeds gave. Hosts that nothing
+    reaches are left out.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "links").union(
         links.select(F.lit("distrust"), "target", "source", "links")
     )
-    leaving = ways.groupBy("kind", "host").agg(F.sum("links").alias("all_links"))
+    leaving = stored(ways.groupBy("kind", "host").agg(F.sum("links").alias("all_links")), "host-leaving")
     steps = stored(
         ways.join(leaving, ["kind", "host"]).select("kind", "host", "next", (damping * F.col("links") / F.col("all_links")).alias("share")),
         "host-links",
     )
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "mass")).where("mass > 0")
-    start = stored(start.select("kind", "host", ((1 - damping) * F.col("mass")).alias("mass")), "host-seeds")
-    rank = start
-    for step in range(1, rounds + 1):
-        moved = rank.join(steps, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("mass") * F.col("share")).alias("mass"))
-        rank = moved.union(start).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
-        if step % 4 == 0:
-            rank = stored(rank, "host-ranks")
+    moved = stored(start.select("kind", "host", ((1 - damping) * F.col("mass")).alias("mass")), "host-seeds")
+    weight = lambda ranks: ranks.agg(F.sum("mass")).first()[0] or 0.0
+    rank, enough = moved, tolerance * weight(moved)
+    while weight(moved) > enough:
+        along = moved.join(steps, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("mass") * F.col("share")).alias("mass"))
+        moved = stored(along.groupBy("kind", "host").agg(F.sum("mass").alias("mass")), "host-ranks")
+        rank = rank.union(moved)
     mass = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)).alias(kind)
     return rank.groupBy("host").agg(mass("trust"), mass("distrust"))
 

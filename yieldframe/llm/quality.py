@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from .frames import arrow_type, keyed_bytes, map_rows
@@ -50,16 +51,19 @@ def _parts(text: bytes) -> list[bytes]:
 def _found(text: bytes | None) -> Iterator[np.ndarray]:
     """The buckets of a text, repeats included: its words, the n-grams within them, and one constant.
 
-    A word that follows itself also counts as a word of its own kind. The space on either side of a word is part of its n-grams. Words count by
-    their first 16 bytes.
+    A word that follows itself also counts as a word of its own kind. The space on
+    either side of a word is part of its n-grams.
     """
     yield np.zeros(1, np.uint32)
     for words in _parts(text or b""):
         if not words:
             continue
         halves = np.array(words, "S16").view("<u8").reshape(-1, 2)
-        yield _buckets(halves[:, 0] ^ (halves[:, 1] + np.uint64(1)) * _MIX)
-        again = (halves[1:] == halves[:-1]).all(axis=1)
+        whole = halves[:, 0] ^ (halves[:, 1] + np.uint64(1)) * _MIX
+        longer = [i for i, word in enumerate(words) if len(word) > 16]
+        whole[longer] = [xxhash.xxh3_64_intdigest(words[i]) for i in longer]
+        yield _buckets(whole)
+        again = whole[1:] == whole[:-1]
         yield np.ones(np.count_nonzero(again), np.uint32)
         letters = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint64)
         inner = letters != 32
@@ -108,6 +112,7 @@ def fit(sample: list[tuple[np.ndarray, np.ndarray, float]]) -> np.ndarray:
         rate = RATE * (1 - step / steps)
         back = rate * (error @ outputs)
         outputs -= rate * np.outer(error, document)
+        # Divided by the root of its share, or rare parts of long texts would hardly learn.
         vectors[at] -= np.sqrt(shares)[:, None] * back
     return vectors @ (outputs[1] - outputs[0])
 

@@ -104,9 +104,14 @@ def _with_earlier(at: np.ndarray, earlier: list[float]) -> tuple[np.ndarray, np.
     return np.concatenate([at, more]), np.concatenate([np.ones(len(at) + 1), earlier])
 
 
+def _fold(at: np.ndarray) -> int:
+    """The fold of a document; equal texts share one, so no model is asked about a text that it has seen."""
+    return xxhash.xxh3_64_intdigest(at.tobytes()) % FOLDS
+
+
 def _fit(sample: list, told: list[list[float]], category: int, skip: int | None = None) -> np.ndarray:
     """Weights for one category, without the documents of the fold ``skip``."""
-    rows = [i for i, (_, labels) in enumerate(sample) if labels[category] is not None and i % FOLDS != skip]
+    rows = [i for i, (at, labels) in enumerate(sample) if labels[category] is not None and (skip is None or _fold(at) != skip)]
     model, order = SparseLogistic(category, len(rows)), np.random.default_rng(7)
     for _ in range(EPOCHS):
         for i in order.permutation(rows):
@@ -146,7 +151,7 @@ def fit_chain(sample: list[tuple[np.ndarray, list[float | None]]], categories: i
         chain.weights.append(_fit(sample, told, category))
         if category + 1 < categories:
             held_out = [_fit(sample, told, category, fold) for fold in range(FOLDS)]
-            told = [[*t, _probability(held_out[i % FOLDS], at, t)] for i, ((at, _), t) in enumerate(zip(sample, told))]
+            told = [[*t, _probability(held_out[_fold(at)], at, t)] for (at, _), t in zip(sample, told)]
     return chain
 
 
