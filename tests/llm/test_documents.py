@@ -59,14 +59,14 @@ def test_trust_matches_a_matrix(spark):
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 3), ("d", "c", 1)]
     frame = spark.createDataFrame(links, "source string, target string, links long")
     seeds = spark.createDataFrame([("a", 1.0, 0.0), ("c", 0.0, 1.0)], "host string, trust double, distrust double")
-    got = {r.host: (r.trust, r.distrust) for r in hosts.spread(frame, seeds, tolerance=1e-4).collect()}
+    got = {r.host: (r.trust, r.distrust) for r in hosts.spread(frame, seeds, tolerance=1e-4, damping=0.5).collect()}
     names = "abcd"
     step = np.zeros((4, 4))
     for s, t, n in links:
         step[names.index(t), names.index(s)] = n
     for column, matrix, start in ((0, step, [1, 0, 0, 0]), (1, step.T, [0, 0, 1, 0])):
         moves = matrix / np.maximum(matrix.sum(axis=0), 1)
-        rank = np.linalg.solve(np.eye(4) - 0.85 * moves, 0.15 * np.array(start, float))
+        rank = np.linalg.solve(np.eye(4) - 0.5 * moves, 0.5 * np.array(start, float))
         assert [got.get(n, (0, 0))[column] for n in names] == pytest.approx(rank.tolist(), abs=1e-4)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .frames import stored
@@ -88,6 +88,13 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     )
 
 
+def _weighed(ranks: DataFrame) -> tuple[DataFrame, float]:
+    """``ranks`` stored, and the sum of their ``mass``, taken while they are written."""
+    seen = Observation()
+    table = stored(ranks.observe(seen, F.sum("mass").alias("mass")), "host-ranks")
+    return table, seen.get["mass"] or 0.0
+
+
 def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of trust and distrust: ``host``, ``trust`` and ``distrust``.
 
@@ -106,12 +113,11 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, dam
         "host-links",
     )
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "mass")).where("mass > 0")
-    moved = stored(start.select("kind", "host", ((1 - damping) * F.col("mass")).alias("mass")), "host-seeds")
-    weight = lambda ranks: ranks.agg(F.sum("mass")).first()[0] or 0.0
-    rank, enough = moved, tolerance * weight(moved)
-    while weight(moved) > enough:
+    moved, weight = _weighed(start.select("kind", "host", ((1 - damping) * F.col("mass")).alias("mass")))
+    rank, enough = moved, tolerance * weight
+    while weight > enough:
         along = moved.join(steps, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("mass") * F.col("share")).alias("mass"))
-        moved = stored(along.groupBy("kind", "host").agg(F.sum("mass").alias("mass")), "host-ranks")
+        moved, weight = _weighed(along.groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
         rank = rank.union(moved)
     mass = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)).alias(kind)
     return rank.groupBy("host").agg(mass("trust"), mass("distrust"))
