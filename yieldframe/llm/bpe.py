@@ -16,6 +16,7 @@ import json
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 import regex
@@ -33,7 +34,7 @@ PATTERN_LOOKAHEAD = 3
 SEGMENT = 1 << 16
 """Characters that are split into pieces at once."""
 
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 1 << 19
 """Pieces whose tokens are kept; when there are more, the cache starts anew."""
 
 CACHED_LENGTH = 32
@@ -86,7 +87,7 @@ class Vocabulary:
         spelled = lambda token: bytes(letters[c] for c in token)
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         ids = model["vocab"]
-        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(merges)}
         self.merged_id = [ids[a + b] for a, b in merges]
         self.bytes_of = _Spellings({i: spelled(t) for t, i in ids.items() if all(c in letters for c in t)})
         self.id_of_byte = [ids[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])]
@@ -101,15 +102,15 @@ class Vocabulary:
         """The tokens of a piece: the pair of the highest priority merges first, from the left."""
         tokens = [self.id_of_byte[b] for b in piece]
         rank = self.ranks.get
-        waiting = [rank(pair, NO_MERGE) for pair in zip(tokens, tokens[1:])]
+        waiting = [rank(a << 32 | b, NO_MERGE) for a, b in pairwise(tokens)]
         while waiting and (best := min(waiting)) != NO_MERGE:
             at = waiting.index(best)
-            tokens[at : at + 2] = [self.merged_id[best]]
-            del waiting[at]
+            tokens[at] = made = self.merged_id[best]
+            del waiting[at], tokens[at + 1]
             if at:
-                waiting[at - 1] = rank((tokens[at - 1], tokens[at]), NO_MERGE)
+                waiting[at - 1] = rank(tokens[at - 1] << 32 | made, NO_MERGE)
             if at < len(waiting):
-                waiting[at] = rank((tokens[at], tokens[at + 1]), NO_MERGE)
+                waiting[at] = rank(made << 32 | tokens[at + 1], NO_MERGE)
         return tokens
 
 
