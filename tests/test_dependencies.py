@@ -6,6 +6,9 @@ import itertools
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from yieldframe.operators import dependencies
 from yieldframe.operators.dependencies import column_rules
 
 
@@ -50,3 +53,24 @@ def test_rules_equal_trying_all_sets(spark):
     found = [(r.commodity, tuple(r.determinants), *r[2:]) for r in column_rules(spark, tables).collect()]
     assert set(found) == expected and len(found) == len(expected)
     assert {len(r[1]) for r in found} >= {0, 1, 2}
+
+
+def test_columns_of_many_values_are_counted_inside_partitions(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "PARTITION_ROWS", 1000)
+    rng = random.Random(4)
+    columns = ["id", "at", "amount", "unit", "kind", "lone"]
+    rows = []
+    for i in range(6000):
+        number, kind = rng.randrange(4500), rng.choice(["x", "y", None])
+        amount = rng.choice([None, rng.randrange(2500)])
+        rows.append((number, number * 7 if i % 300 else -i, amount, None if amount is None else amount % 5, kind, i))
+    table = spark.createDataFrame(rows + rows[:100], "id long, at long, amount int, unit int, kind string, lone long")
+    found = [(tuple(r.determinants), *r[2:]) for r in column_rules(spark, {"many": table}).collect()]
+    assert set(found) == rules(rows, columns) and len(found) == len(set(found))
+    assert {(("amount",), "unit"), (("id",), "at")} <= {(on, of) for on, of, *_ in found}
+    parts = dependencies._Counts(table).parts
+    assert set(parts) == {"id", "at", "amount", "lone"} and parts["lone"].count() == 0
+    for column, part in parts.items():
+        places = part.select(column, F.spark_partition_id().alias("place")).distinct()
+        assert places.groupBy(column).count().where("count > 1").count() == 0
+    assert parts["id"].select(F.spark_partition_id()).distinct().count() > 1
