@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import statistics
 
 import pytest
@@ -347,3 +348,21 @@ def test_year_filter_and_column_list_reach_the_parquet_scan(spark):
     assert "EqualTo(Year,2023)" in plan and "EqualTo(Year,2015)" in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
     assert scans and all("loaded_at" not in line and "record_id" not in line for line in scans)
+
+
+def test_shared_folder_holds_one_plain_file_per_key(spark, scratch):
+    path = f"file:{scratch}/files per key"
+    keys = spark.createDataFrame([("a/b",), ("50%",), ("é x",), ("none",), (None,)], "request_id string")
+    rows = spark.createDataFrame(
+        [("a/b", "Ünder, Hill", 2001, "Milk", 5), ("50%", "B", 1999, "Honey", None), ("é x", "C", None, "Milk", 7),
+         ("a/b", "Ünder, Hill", 2002, "Milk", 6)],
+        "request_id string, State string, Year int, commodity string, total_production long",
+    )
+    csv_io.write_csv_per_key(rows, keys, "request_id", (("State", False), ("Year", True), ("commodity", False)), path)
+    files = {folder.name: [f.name for f in folder.iterdir()] for folder in pathlib.Path(scratch, "files per key").iterdir()}
+    assert len(files) == 5 and all(len(held) == 1 for held in files.values())
+    header = "State,Year,commodity,total_production\n"
+    text = pathlib.Path(scratch, "files per key", "request_id=a%2Fb", *files["request_id=a%2Fb"]).read_text("utf-8")
+    assert text == f'{header}"Ünder, Hill",2002,Milk,6\n"Ünder, Hill",2001,Milk,5\n'
+    back = csv_io.read_csv_per_key(spark, path, "request_id", "string").select(*rows.columns)
+    assert {tuple(r) for r in back.collect()} == {tuple(r) for r in rows.collect()}
