@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.values import is_late, is_month, month_end
 from ..operators.consolidate import monthly_rule
-from ..operators.lookups import with_state_names
+from ..operators.lookups import is_broadcast, lookup_side, with_state_names
 from ..operators.production import clean_values, tag_lines
 from ..plans.stores import Committed
 from ..schemas import ANNUAL_COLUMNS, ANNUAL_KEY, MONTHLY_COMMODITIES, raw_schema
@@ -186,18 +186,41 @@ def read_latest(spark: SparkSession, sink: str) -> DataFrame:
 
 _CURRENT_TOTALS = "State STRING, Year INT, commodity STRING, lines BIGINT, amounts BIGINT, total BIGINT"
 
+# What a version of a line adds to the totals, if it counts there.
+_ADDED = ("Year", "State_ANSI", "Value", "counts")
+_ADDED_TYPES = ("INT", "INT", "BIGINT", "BOOLEAN")
+_LINE_KEY = ("commodity", "record_id")
+_LINE_CHANGES = ", ".join([
+    "commodity STRING, record_id BIGINT, loaded_at TIMESTAMP_NTZ",
+    *[f"{before}{name} {kind}" for before in ("", "old_") for name, kind in zip(_ADDED, _ADDED_TYPES)],
+    "batch BIGINT",
+])
 
-def _moved_amounts(changed: DataFrame, states: DataFrame) -> DataFrame:
-    """What each group gains and loses through the lines that a batch changed.
 
-    ``versions`` holds all versions of a line with the time of the batch that brought
-    them, ``now`` the time of this batch. Versions from other batches tell what counted
-    before.
+def _line_changes(batch: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """The versions in a batch that are newer than the counted ones, with what those had added (``old_``).
+
+    All values but the commodity have a fixed width, so versions are reduced by hashing.
     """
-    before = F.filter("versions", lambda v: v["arrived"] != F.col("now"))
-    side = lambda versions, sign: F.struct(F.array_max(versions).alias("line"), F.lit(sign).alias("sign"))
-    moved = changed.select("commodity", F.inline(F.array(side(F.col("versions"), 1), side(before, -1)))).where("line.counts")
-    lines = moved.select("commodity", "line.State_ANSI", "line.Year", "line.Value", "sign")
+    columns = [*_LINE_KEY, "loaded_at", *_ADDED]
+    rows = batch.select(*columns, F.lit(True).alias("_new"))
+    if counted is not None:
+        keys = lookup_side(batch.select(*_LINE_KEY))
+        if is_broadcast(keys):
+            counted = counted.join(keys, list(_LINE_KEY), "left_semi")
+        rows = rows.unionByName(counted.select(*columns, F.lit(False).alias("_new")))
+    new, old = F.when(F.col("_new"), F.col("loaded_at")), F.when(~F.col("_new"), F.col("loaded_at"))
+    latest = rows.groupBy(*_LINE_KEY).agg(
+        F.max(new).alias("loaded_at"), F.max(old).alias("_before"),
+        *[F.max_by(c, new).alias(c) for c in _ADDED], *[F.max_by(c, old).alias(f"old_{c}") for c in _ADDED],
+    )
+    return latest.where("loaded_at > _before OR (_before IS NULL AND loaded_at IS NOT NULL)").drop("_before")
+
+
+def _moved_amounts(changes: DataFrame, states: DataFrame) -> DataFrame:
+    """What each group gains and loses through changed lines."""
+    side = lambda before, sign: F.struct(*[F.col(f"{before}{c}").alias(c) for c in _ADDED], F.lit(sign).alias("sign"))
+    lines = changes.select("commodity", F.inline(F.array(side("", 1), side("old_", -1)))).where("counts")
     return with_state_names(lines, states).groupBy(*ANNUAL_KEY).agg(
         F.sum("sign").alias("lines"),
         F.sum(F.when(F.col("Value").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
@@ -215,33 +238,32 @@ def start_current_totals(
 ) -> StreamingQuery:
     """Keep the consolidated totals of every line's latest version; no line is too late.
 
-    The stream's state holds the versions of each line, of which there are few. Each
-    batch is reduced to what its lines add and take back per group, and this is merged
-    into the stored totals. They are small, are written anew after every batch and carry
-    the batch's number, so a batch that runs twice counts once. Read them with
-    :func:`read_current_totals`.
+    The counted versions are stored batch by batch in the checkpoint folder, not held in
+    memory, so there may be any number of lines. Each batch is reduced to what its lines
+    add and take back per group, and this is merged into the stored totals. They are
+    small, are written anew after every batch and carry the batch's number, so a batch
+    that runs twice counts once. Read them with :func:`read_current_totals`.
     """
-    version = F.struct(
-        "loaded_at", "arrived", "Year", "State_ANSI", "Value",
-        F.coalesce(monthly_rule(monthly), F.lit(False)).alias("counts"),
-    )
-    arrived = lines.withColumn("arrived", F.current_timestamp())
-    held = arrived.groupBy("commodity", "record_id").agg(F.collect_set(version).alias("versions"))
-    store = Committed(lines.sparkSession, sink)
+    spark = lines.sparkSession
+    store = Committed(spark, sink)
+    counted = f"{checkpoint.rstrip('/')}/lines"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version, _ = store.last_commit()
         if version > batch_id:
             return
-        moved = _moved_amounts(batch, states)
-        stored = moved if version == 0 else moved.unionByName(store.snapshot(version))
+        stored = lambda: spark.read.schema(_LINE_CHANGES).parquet(counted)
+        before = stored().where(F.col("batch") < batch_id) if version else None
+        _line_changes(batch, before).write.mode("overwrite").parquet(f"{counted}/batch={batch_id}")
+        moved = _moved_amounts(stored().where(F.col("batch") == batch_id), states)
+        if version:
+            moved = moved.unionByName(store.snapshot(version))
         sums = [F.sum(c).alias(c) for c in ("lines", "amounts", "total")]
-        store.commit(stored.groupBy(*ANNUAL_KEY).agg(*sums).where("lines > 0").repartition(1), batch_id + 1, None)
+        store.commit(moved.groupBy(*ANNUAL_KEY).agg(*sums).where("lines > 0").repartition(1), batch_id + 1, None)
 
     return _trigger(
-        held.withColumn("now", F.current_timestamp())
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        lines.withColumn("counts", F.coalesce(monthly_rule(monthly), F.lit(False)))
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge),
         available_now,
     ).start()
