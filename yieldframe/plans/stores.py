@@ -21,6 +21,7 @@ from ..functions.values import ntz_literal
 from ..operators.consolidate import annual_totals, merge_annual
 from ..operators.production import current_lines, new_versions, with_reason
 from ..schemas import ANNUAL_COLUMNS, MONTHLY_COMMODITIES, PRODUCTION_SCHEMA, RAW_COLUMNS
+from ..session import write_partitioned
 
 _COMMIT_SCHEMA = "version BIGINT, high_water TIMESTAMP_NTZ"
 
@@ -197,7 +198,7 @@ class CurrentTable:
 def write_validated(raw: DataFrame, states: DataFrame, path: str) -> None:
     """Write every raw line, in one pass, to the table ``production`` or, with its reason, to ``quarantine``."""
     place = F.when(F.col("reason").isNull(), "production").otherwise("quarantine")
-    with_reason(raw, states).withColumn("table", place).write.partitionBy("table", "commodity").parquet(path)
+    write_partitioned(with_reason(raw, states).withColumn("table", place), path, ["table", "commodity"])
 
 
 def read_validated(spark: SparkSession, path: str, table: str) -> DataFrame:
